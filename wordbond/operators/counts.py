@@ -41,27 +41,24 @@ def attach_marginals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def word_index(counts: DataFrame, by: Sequence[str] = (), starts_count: str = "real") -> DataFrame:
+def word_index(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (decade, word): first- and second-position totals and the pairs the word starts and ends.
 
     ``starts`` holds (partner=w2, c12) and ``ends`` (partner=w1, c12), each sorted
-    by partner; empty lists are empty arrays.  ``starts_count='zero'`` writes 0
-    as the count of ``starts`` items, the packed stage layout's convention.
-    The lists of a word hold one item per distinct partner, so a row is bounded
+    by partner; empty lists are empty arrays.  The lists of a word hold one item per distinct partner, so a row is bounded
     by the vocabulary of its decade.
     """
     k = _keys(by)
-    start_c12 = F.col("c12") if starts_count == "real" else F.lit(0).cast("bigint")
     roles = counts.select(
         *k,
         F.explode(F.array(
             F.struct(F.col("w1").alias("word"), F.lit(True).alias("is_first"),
-                     F.col("w2").alias("partner"), F.col("c12").alias("c12"), start_c12.alias("item_c12")),
+                     F.col("w2").alias("partner"), F.col("c12").alias("c12")),
             F.struct(F.col("w2").alias("word"), F.lit(False).alias("is_first"),
-                     F.col("w1").alias("partner"), F.col("c12").alias("c12"), F.col("c12").alias("item_c12")),
+                     F.col("w1").alias("partner"), F.col("c12").alias("c12")),
         )).alias("r"),
     ).select(*k, "r.*")
-    item = F.struct(F.col("partner"), F.col("item_c12").alias("c12"))
+    item = F.struct(F.col("partner"), F.col("c12"))
     return roles.groupBy(*k, "word").agg(
         F.coalesce(F.sum(F.when(F.col("is_first"), F.col("c12"))), F.lit(0).cast("bigint")).alias("c1"),
         F.coalesce(F.sum(F.when(~F.col("is_first"), F.col("c12"))), F.lit(0).cast("bigint")).alias("c2"),

@@ -114,7 +114,7 @@ def run_stages(spark: SparkSession, records: DataFrame, run: RunArgs, out_dir: s
     """
     counts = keep(C.bigram_counts(records))
     K.write_stage(K.counts_lines(counts), out_dir, run.lang, "output")
-    K.write_stage(K.word_index_lines(C.word_index(counts, starts_count="zero")), out_dir, run.lang, "output1")
+    K.write_stage(K.word_index_lines(C.word_index(counts)), out_dir, run.lang, "output1")
     stats = keep(C.attach_marginals(counts))
     K.write_stage(K.pair_stats_lines(stats), out_dir, run.lang, "output2")
     totals = checked_broadcast(C.decade_totals(stats).select("decade", F.col("n_weighted").alias("n")))

@@ -10,6 +10,8 @@ from wordbond.operators import scoring as S
 from wordbond.operators.ordering import number_rows, top_k
 from wordbond.plans import core
 from wordbond.plans.corpus import both_corpora_records
+from wordbond.plans.sql_text import scored as _scored_sql
+from wordbond.plans.sql_text import sorted_result as _sorted_sql
 
 
 def _stats(spark, tables_dir, lang, remove_stop_words):
@@ -116,3 +118,13 @@ def word_associates(spark: SparkSession, tables_dir: str, lang: str = "eng", rem
     order = [F.round("npmi", 6).desc(), F.col("c12").desc(), F.col("w2")]
     ranked = top_k(scored.select("decade", "w1", "w2", "c12", "npmi"), k, ["decade", "w1"], order)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB, tables as views) for the default arguments: English, stop words kept.
+PAIR_MARGINALS_SQL = _scored_sql() + "\nSELECT decade, w1, w2, c12, c1, c2 FROM stats"
+DECADE_TOTALS_SQL = _scored_sql() + "\nSELECT decade, n_weighted, n_corpus, n_pairs FROM totals"
+PMI_SCORES_SQL = _scored_sql() + "\nSELECT decade, w1, w2, c12, c1, c2, pmi FROM scores"
+DECADE_PMI_SUMS_SQL = _scored_sql() + """
+SELECT decade, coalesce(sum(pmi), 0) AS pmi_sum, count(pmi)::BIGINT AS scored_pairs FROM scores GROUP BY decade"""
+RELATIVE_PMI_SCORES_SQL = _scored_sql() + "\nSELECT decade, w1, w2, pmi, rel_pmi FROM rel"
+SORTED_COLLOCATIONS_SQL = _scored_sql() + _sorted_sql(15.0, 0.0)

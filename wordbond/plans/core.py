@@ -45,8 +45,13 @@ def run_records(spark: SparkSession, tables_dir: str, lang: str = "eng", remove_
 
 
 def pair_statistics(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counted pairs with both marginals, persisted: totals, scores and sums all read it."""
-    return keep(C.attach_marginals(C.bigram_counts(records, by), by))
+    """Counted pairs with both marginals, persisted: totals, scores and sums all read it.
+
+    The counts are persisted too: the marginal aggregates and both joins read
+    them, and column pruning would otherwise make each branch recount the
+    records from the input.
+    """
+    return keep(C.attach_marginals(keep(C.bigram_counts(records, by)), by))
 
 
 def scores(pair_stats: DataFrame, by: Sequence[str] = (), total: str = "weighted") -> DataFrame:

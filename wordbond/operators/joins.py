@@ -33,11 +33,13 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | Column | l
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a table that several later steps read (memory first, spilling to disk).
+    """Persist a table that several later steps read.
 
-    Lost executors recompute their blocks from the lineage.
+    Blocks go to the executors' local disks, leaving their memory to
+    execution (intermediates here are as large as the pair vocabulary); lost
+    executors recompute their blocks from the lineage.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.persist(StorageLevel.DISK_ONLY)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -130,9 +130,10 @@ def stream_collocations(spark: SparkSession, tables_dir: str, min_pmi: str = DEF
         stats = core.pair_statistics(batch.select("decade", "w1", "w2", F.col("c12").alias("occurrences")))
         rel = core.relative(core.scores(stats))
         passing = S.threshold(rel, run.min_pmi, run.rel_min_pmi).select("decade", "w1", "w2", "pmi", "rel_pmi")
-        number_rows(passing, core.result_order()).write.mode("overwrite").parquet(
-            f"{out_dir}/result/batch_id={batch_id}")
-        stats.unpersist()
+        numbered = number_rows(passing, core.result_order())
+        numbered.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
+        for cached in (numbered, stats):
+            cached.unpersist()
 
     q = _trigger(counts.writeStream.outputMode("complete").foreachBatch(publish)
                  .option("checkpointLocation", f"{out_dir}/_checkpoints/counts"), once).start()

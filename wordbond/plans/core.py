@@ -66,14 +66,32 @@ def relative(scored: DataFrame, by: Sequence[str] = (), score_col: str = "pmi",
     return S.relative_scores(scored, sums, by, score_col, sum_col=sum_col, rel_col=rel_col)
 
 
-def result_order(score_col: str = "pmi") -> list[Column]:
-    """Decade, score rounded to 6 places ascending, then the pair's words in binary order."""
-    return [F.col("decade"), F.round(F.col(score_col), 6), F.col("w1"), F.col("w2")]
+def result_order(score_col: str = "pmi", by_decade: bool = True) -> list[Column]:
+    """Decade, score rounded to 6 places ascending, then the pair's words in binary order.
+
+    ``by_decade=False`` orders by score first and puts the decade last, the
+    order the classic job's files end up in.
+    """
+    score, words = F.round(F.col(score_col), 6), [F.col("w1"), F.col("w2")]
+    return [F.col("decade"), score, *words] if by_decade else [score, *words, F.col("decade")]
 
 
 def collocations(records: DataFrame, min_pmi: float, rel_min_pmi: float, by: Sequence[str] = (),
-                 total: str = "weighted") -> DataFrame:
+                 total: str = "weighted", by_decade: bool = True) -> DataFrame:
     """The classic result: pairs passing both thresholds, numbered in result order within ``by``."""
     rel = relative(scores(pair_statistics(records, by), by, total), by)
     passing = S.threshold(rel, min_pmi, rel_min_pmi).select(*by, "decade", "w1", "w2", "pmi", "rel_pmi")
-    return number_rows(passing, result_order(), by)
+    return number_rows(passing, result_order(by_decade=by_decade), by)
+
+
+def extract_collocations(records: DataFrame, min_pmi: float, rel_min_pmi: float, stop_words: DataFrame | None = None,
+                         total: str = "weighted") -> DataFrame:
+    """One call from clean records (decade, w1, w2, occurrences) to numbered collocations.
+
+    ``stop_words`` (one column ``word``, lower case) removes pairs holding one
+    of them before anything is counted; ``total`` picks the weighted (classic)
+    or the corpus decade total.
+    """
+    if stop_words is not None:
+        records = R.drop_stop_pairs(records, stop_words)
+    return collocations(records, min_pmi, rel_min_pmi, total=total)

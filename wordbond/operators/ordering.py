@@ -48,7 +48,8 @@ def top_k(df: DataFrame, k: int, partition: Sequence[str], order: Sequence[Colum
 
     The ``rank <= k`` filter lets Spark insert a partial window group limit
     before the shuffle, so each map task sends at most k rows per group and a
-    hot group never reaches one task whole.
+    hot group never reaches one task whole.  Pass computed keys (a rounded
+    score) as columns, not expressions, so the sort does not re-evaluate them.
     """
     w = Window.partitionBy(*partition).orderBy(*_as_cols(order))
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)

@@ -118,3 +118,19 @@ def drop_stop_pairs_by_lang(pairs: DataFrame, clean: DataFrame, lang_col: str =
                        "left_anti")
     return first.join(small, (first[lang_col] == small["_lang"]) & (F.lower(first["w2"]) == small["_stop"]),
                       "left_anti")
+
+
+def flag_stop_pairs(pairs: DataFrame, words: DataFrame, flag: str = "has_stop") -> DataFrame:
+    """Add ``flag``: whether the lower-cased w1 or w2 is in ``words`` (one column ``word``).
+
+    Two left joins against the distinct, size-checked list; no row is lost or
+    repeated, so one table can serve both the filtered and the unfiltered
+    variant of a corpus.
+    """
+    small = checked_broadcast(words.select(F.col("word").alias("_stop")).distinct())
+    s1 = small.select(F.col("_stop").alias("_s1"), F.lit(True).alias("_hit1"))
+    s2 = small.select(F.col("_stop").alias("_s2"), F.lit(True).alias("_hit2"))
+    joined = pairs.join(s1, F.lower(pairs["w1"]) == s1["_s1"], "left")
+    joined = joined.join(s2, F.lower(joined["w2"]) == s2["_s2"], "left")
+    return joined.withColumn(flag, F.col("_hit1").isNotNull() | F.col("_hit2").isNotNull()).drop(
+        "_s1", "_hit1", "_s2", "_hit2")

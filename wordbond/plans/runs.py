@@ -186,19 +186,23 @@ def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str
     valid = checked.where(F.col("valid")).drop("valid", "reason")
     # At most len(LANGS) * len(STOP_FLAGS) variants exist once requests are valid.
     variants = valid.select("lang", "remove_stop_words").distinct().collect()
-    scored = None
+    by = ["lang", "remove_stop_words"]
+    if not variants:
+        return spark.createDataFrame([], "request_id bigint, decade int, w1 string, w2 string, pmi double, "
+                                         "rel_pmi double, position bigint")
+    langs = sorted({v["lang"] for v in variants})
+    lines = tables.ngram_lines(spark, tables_dir).where(F.col("corpus").isin(*langs))
     stops = R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG)
+    # One parse of the needed corpora; each variant is a filter of it.
+    records = keep(R.flag_stop_pairs(core.clean_records(lines, keep_cols=["corpus"]), stops))
+    scored = None
     for v in variants:
-        records = core.clean_records(core.corpus_lines(spark, tables_dir, v["lang"]))
+        part = records.where(F.col("corpus") == v["lang"])
         if v["remove_stop_words"]:
-            records = R.drop_stop_pairs(records, stops)
-        tagged = records.select(F.lit(v["lang"]).alias("lang"), F.lit(v["remove_stop_words"]).alias("remove_stop_words"),
-                                "decade", "w1", "w2", "occurrences")
+            part = part.where(~F.col("has_stop"))
+        tagged = part.select(F.col("corpus").alias("lang"), F.lit(v["remove_stop_words"]).alias("remove_stop_words"),
+                             "decade", "w1", "w2", "occurrences")
         scored = tagged if scored is None else scored.unionByName(tagged)
-    by = ["lang", "remove_stop_words"]
-    if scored is None:
-        return spark.createDataFrame([], "request_id bigint, decade int, w1 string, w2 string, pmi double, "
-                                         "rel_pmi double, position bigint")
     rel = core.relative(core.scores(core.pair_statistics(scored, by), by), by)
     req = checked_broadcast(valid.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in by],
                                          "min_pmi", "rel_min_pmi"))

@@ -106,18 +106,18 @@ def top_collocations_per_decade(spark: SparkSession, tables_dir: str, lang: str
                                 remove_stop_words: bool = True, total: str = "weighted", k: int = 100) -> DataFrame:
     """The k highest-scoring pairs of every decade."""
     scored = core.scores(_stats(spark, tables_dir, lang, remove_stop_words), total=total).where(F.col("pmi").isNotNull())
-    order = [F.round("pmi", 6).desc(), F.col("w1"), F.col("w2")]
-    ranked = top_k(scored.select("decade", "w1", "w2", "c12", "pmi"), k, ["decade"], order)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    keyed = scored.select("decade", "w1", "w2", "c12", "pmi", F.round("pmi", 6).alias("_score"))
+    ranked = top_k(keyed, k, ["decade"], [F.col("_score").desc(), F.col("w1"), F.col("w2")])
+    return ranked.select("decade", "w1", "w2", "c12", "pmi", F.col("rank").cast("int").alias("rank"))
 
 
 def word_associates(spark: SparkSession, tables_dir: str, lang: str = "eng", remove_stop_words: bool = True,
                     k: int = 5) -> DataFrame:
     """For every word in every decade, the k words that most strongly follow it by normalized PMI."""
     scored = npmi_table(spark, tables_dir, lang, remove_stop_words).where(F.col("npmi").isNotNull())
-    order = [F.round("npmi", 6).desc(), F.col("c12").desc(), F.col("w2")]
-    ranked = top_k(scored.select("decade", "w1", "w2", "c12", "npmi"), k, ["decade", "w1"], order)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    keyed = scored.select("decade", "w1", "w2", "c12", "npmi", F.round("npmi", 6).alias("_score"))
+    ranked = top_k(keyed, k, ["decade", "w1"], [F.col("_score").desc(), F.col("c12").desc(), F.col("w2")])
+    return ranked.select("decade", "w1", "w2", "c12", "npmi", F.col("rank").cast("int").alias("rank"))
 
 
 # Reference SQL (DuckDB, tables as views) for the default arguments: English, stop words kept.

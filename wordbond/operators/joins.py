@@ -32,6 +32,20 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | Column | l
     return big.join(checked_broadcast(small, max_rows), on, how)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later steps (and retries after a lost executor) read
+    the written table instead of recomputing it, and a nondeterministic
+    column (a partition id, a row id) keeps the values written once.
+    """
+    from wordbond.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist a table that several later steps read.
 

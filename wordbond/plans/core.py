@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordbond.operators import counts as C
 from wordbond.operators import records as R
 from wordbond.operators import scoring as S
-from wordbond.operators.joins import keep
+from wordbond.operators.joins import materialize
 from wordbond.operators.ordering import number_rows
 from wordbond.sources import tables
 
@@ -45,13 +45,15 @@ def run_records(spark: SparkSession, tables_dir: str, lang: str = "eng", remove_
 
 
 def pair_statistics(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counted pairs with both marginals, persisted: totals, scores and sums all read it.
+    """Counted pairs with both marginals, written once: totals, scores and sums all read it.
 
-    The counts are persisted too: the marginal aggregates and both joins read
+    The counts are written too: the marginal aggregates and both joins read
     them, and column pruning would otherwise make each branch recount the
-    records from the input.
+    records from the input.  Written tables also cut the lineage, so a lost
+    executor costs a re-read, not a recount.
     """
-    return keep(C.attach_marginals(keep(C.bigram_counts(records, by)), by))
+    counts = materialize(C.bigram_counts(records, by), "counts")
+    return materialize(C.attach_marginals(counts, by), "pair-stats")
 
 
 def scores(pair_stats: DataFrame, by: Sequence[str] = (), total: str = "weighted") -> DataFrame:

@@ -18,7 +18,7 @@ from wordbond.functions.text import CONTROL_AND_SPACE, DECIMAL_PATTERN, java_dou
 from wordbond.operators import counts as C
 from wordbond.operators import records as R
 from wordbond.operators import scoring as S
-from wordbond.operators.joins import checked_broadcast, keep
+from wordbond.operators.joins import checked_broadcast, keep, materialize
 from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
 from wordbond.session import new_work_dir
@@ -108,14 +108,14 @@ def _records(spark: SparkSession, tables_dir: str, run: RunArgs, lines: DataFram
 def run_stages(spark: SparkSession, records: DataFrame, run: RunArgs, out_dir: str) -> DataFrame:
     """Count, index, score and filter ``records``, writing all seven stages under ``out_dir``.
 
-    Counts and pair statistics are persisted because several stages read them;
+    Counts and pair statistics are written once because several stages read them;
     the two per-decade tables are tiny and written as one file each.
     Returns the numbered result.
     """
-    counts = keep(C.bigram_counts(records))
+    counts = materialize(C.bigram_counts(records), "counts")
     K.write_stage(K.counts_lines(counts), out_dir, run.lang, "output")
     K.write_stage(K.word_index_lines(C.word_index(counts)), out_dir, run.lang, "output1")
-    stats = keep(C.attach_marginals(counts))
+    stats = materialize(C.attach_marginals(counts), "pair-stats")
     K.write_stage(K.pair_stats_lines(stats), out_dir, run.lang, "output2")
     totals = checked_broadcast(C.decade_totals(stats).select("decade", F.col("n_weighted").alias("n")))
     K.write_stage(K.totals_lines(totals), out_dir, run.lang, "output3")

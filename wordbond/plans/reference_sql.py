@@ -1,13 +1,24 @@
 """The reference SQL of every query that has one, by query name."""
 
-from wordbond.plans.corpus import BIGRAM_DECADE_COUNTS_SQL, CLEAN_PAIR_RECORDS_SQL
+from wordbond.plans.corpus import (
+    BIGRAM_DECADE_COUNTS_SQL,
+    CLEAN_PAIR_RECORDS_SQL,
+    CLEAN_STOP_WORDS_SQL,
+    FILTER_STOP_WORDS_SQL,
+    QUARANTINE_MALFORMED_LINES_SQL,
+)
+from wordbond.plans.runs import VALIDATE_RUN_REQUESTS_SQL
 from wordbond.plans.scoring import (
+    CORPUS_PMI_COLLOCATIONS_SQL,
     DECADE_PMI_SUMS_SQL,
     DECADE_TOTALS_SQL,
+    NPMI_SCORES_SQL,
     PAIR_MARGINALS_SQL,
     PMI_SCORES_SQL,
     RELATIVE_PMI_SCORES_SQL,
     SORTED_COLLOCATIONS_SQL,
+    THRESHOLD_COLLOCATIONS_SQL,
+    TOP_COLLOCATIONS_PER_DECADE_SQL,
 )
 from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL
 
@@ -21,4 +32,12 @@ ORACLES = {
     "relative_pmi_scores": RELATIVE_PMI_SCORES_SQL,
     "sorted_collocations": SORTED_COLLOCATIONS_SQL,
     "document_bigram_records": DOCUMENT_BIGRAM_RECORDS_SQL,
+    "clean_stop_words": CLEAN_STOP_WORDS_SQL,
+    "filter_stop_words": FILTER_STOP_WORDS_SQL,
+    "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES_SQL,
+    "validate_run_requests": VALIDATE_RUN_REQUESTS_SQL,
+    "npmi_scores": NPMI_SCORES_SQL,
+    "threshold_collocations": THRESHOLD_COLLOCATIONS_SQL,
+    "corpus_pmi_collocations": CORPUS_PMI_COLLOCATIONS_SQL,
+    "top_collocations_per_decade": TOP_COLLOCATIONS_PER_DECADE_SQL,
 }

@@ -213,3 +213,30 @@ def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str
     lines = result.select("request_id", F.concat(K.pair_key(), F.lit("\t"), java_double_text("pmi")).alias("line"))
     lines.write.partitionBy("request_id").text(f"{out_dir}/results")
     return result
+
+
+# Reference SQL (DuckDB, tables as views) for the argument checks.
+VALIDATE_RUN_REQUESTS_SQL = r"""
+WITH a AS (
+  SELECT request_id, args,
+         regexp_replace(args[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t0,
+         regexp_replace(args[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t1
+  FROM run_requests
+),
+r AS (
+  SELECT *, CASE
+    WHEN args IS NULL THEN 'no_args'
+    WHEN len(args) <> 4 THEN 'arg_count'
+    WHEN list_contains(list_transform(args, lambda x: x IS NULL), true) THEN 'null_arg'
+    WHEN args[3] NOT IN ('eng', 'heb') THEN 'lang'
+    WHEN args[4] NOT IN ('0', '1') THEN 'stop_flag'
+    WHEN NOT regexp_full_match(t0, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'min_pmi'
+    WHEN NOT regexp_full_match(t1, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'rel_min_pmi'
+  END AS reason FROM a
+)
+SELECT request_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN t0::DOUBLE END AS min_pmi,
+       CASE WHEN reason IS NULL THEN t1::DOUBLE END AS rel_min_pmi,
+       CASE WHEN reason IS NULL THEN args[3] END AS lang,
+       CASE WHEN reason IS NULL THEN args[4] = '0' END AS remove_stop_words
+FROM r"""

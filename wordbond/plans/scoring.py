@@ -10,6 +10,7 @@ from wordbond.operators import scoring as S
 from wordbond.operators.ordering import number_rows, top_k
 from wordbond.plans import core
 from wordbond.plans.corpus import both_corpora_records
+from wordbond.plans.sql_text import NPMI as _NPMI_SQL
 from wordbond.plans.sql_text import scored as _scored_sql
 from wordbond.plans.sql_text import sorted_result as _sorted_sql
 
@@ -128,3 +129,13 @@ DECADE_PMI_SUMS_SQL = _scored_sql() + """
 SELECT decade, coalesce(sum(pmi), 0) AS pmi_sum, count(pmi)::BIGINT AS scored_pairs FROM scores GROUP BY decade"""
 RELATIVE_PMI_SCORES_SQL = _scored_sql() + "\nSELECT decade, w1, w2, pmi, rel_pmi FROM rel"
 SORTED_COLLOCATIONS_SQL = _scored_sql() + _sorted_sql(15.0, 0.0)
+NPMI_SCORES_SQL = _scored_sql(total="corpus") + _NPMI_SQL + "\nSELECT decade, w1, w2, c12, pmi, npmi FROM npmi"
+THRESHOLD_COLLOCATIONS_SQL = _scored_sql() + "\nSELECT decade, w1, w2, pmi, rel_pmi FROM rel " \
+    "WHERE pmi >= 15.0 AND rel_pmi >= 0.0"
+CORPUS_PMI_COLLOCATIONS_SQL = _scored_sql(total="corpus", remove_stop=True) + _sorted_sql(10.0, 0.0)
+TOP_COLLOCATIONS_PER_DECADE_SQL = _scored_sql(remove_stop=True) + """
+SELECT decade, w1, w2, c12, pmi, rank FROM (
+  SELECT decade, w1, w2, c12, pmi,
+         row_number() OVER (PARTITION BY decade ORDER BY round(pmi, 6) DESC, w1, w2)::INTEGER AS rank
+  FROM scores WHERE pmi IS NOT NULL
+) WHERE rank <= 100"""

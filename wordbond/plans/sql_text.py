@@ -28,8 +28,18 @@ good AS (
 )"""
 
 
-def clean_records(corpus_filter: str = "corpus = 'eng'") -> str:
-    return PARSED_LINES + f""",
+CLEAN_STOP = f"""
+clean_stop AS (
+  SELECT DISTINCT lang, lower({java_trim('word')}) AS word FROM stop_words
+  WHERE lower({java_trim('word')}) <> '' AND NOT starts_with(lower({java_trim('word')}), '#')
+)"""
+
+
+def clean_records(corpus_filter: str = "corpus = 'eng'", remove_stop: bool = False) -> str:
+    """CTEs ending in ``records``; with ``remove_stop``, pairs holding an English stop word are left out."""
+    stop = (" AND lower(w1) NOT IN (SELECT word FROM clean_stop WHERE lang = 'eng')"
+            " AND lower(w2) NOT IN (SELECT word FROM clean_stop WHERE lang = 'eng')") if remove_stop else ""
+    return PARSED_LINES + "," + CLEAN_STOP + f""",
 split AS (
   SELECT corpus, year, occurrences, {java_trim("string_split(ngram, ' ')[1]")} AS w1,
          {java_trim("string_split(ngram, ' ')[2]")} AS w2
@@ -37,7 +47,7 @@ split AS (
 ),
 records AS (
   SELECT corpus, year - year % 10 AS decade, w1, w2, occurrences FROM split
-  WHERE regexp_matches(w1, '^[A-Za-zא-ת]') AND regexp_matches(w2, '^[A-Za-zא-ת]')
+  WHERE regexp_matches(w1, '^[A-Za-zא-ת]') AND regexp_matches(w2, '^[A-Za-zא-ת]'){stop}
 )"""
 
 
@@ -68,9 +78,9 @@ rel AS (
 )"""
 
 
-def scored(corpus_filter: str = "corpus = 'eng'", total: str = "weighted") -> str:
+def scored(corpus_filter: str = "corpus = 'eng'", total: str = "weighted", remove_stop: bool = False) -> str:
     n = "n_weighted" if total == "weighted" else "n_corpus"
-    return "WITH " + clean_records(corpus_filter) + SCORED.replace("{n}", n)
+    return "WITH " + clean_records(corpus_filter, remove_stop) + SCORED.replace("{n}", n)
 
 
 def sorted_result(min_pmi: float, rel_min: float) -> str:
@@ -78,3 +88,12 @@ def sorted_result(min_pmi: float, rel_min: float) -> str:
 SELECT decade, w1, w2, pmi, rel_pmi,
        row_number() OVER (ORDER BY decade, round(pmi, 6), w1, w2) AS position
 FROM rel WHERE pmi >= {min_pmi!r} AND rel_pmi >= {rel_min!r}"""
+
+
+NPMI = """,
+npmi AS (
+  SELECT s.decade, s.w1, s.w2, s.c12, s.pmi,
+         CASE WHEN s.pmi IS NULL THEN NULL WHEN s.c12 = t.n_corpus THEN 1.0
+              WHEN ln(t.n_corpus) - ln(s.c12) <> 0 THEN s.pmi / (ln(t.n_corpus) - ln(s.c12)) END AS npmi
+  FROM scores s JOIN totals t USING (decade)
+)"""

@@ -4,7 +4,9 @@ from wordbond.plans.corpus import (
     BIGRAM_DECADE_COUNTS_SQL,
     CLEAN_PAIR_RECORDS_SQL,
     CLEAN_STOP_WORDS_SQL,
+    FILTER_STOP_WORDS_BY_LANG_SQL,
     FILTER_STOP_WORDS_SQL,
+    LINE_QUALITY_REPORT_SQL,
     QUARANTINE_MALFORMED_LINES_SQL,
 )
 from wordbond.plans.runs import VALIDATE_RUN_REQUESTS_SQL
@@ -12,6 +14,7 @@ from wordbond.plans.scoring import (
     CORPUS_PMI_COLLOCATIONS_SQL,
     DECADE_PMI_SUMS_SQL,
     DECADE_TOTALS_SQL,
+    NPMI_COLLOCATIONS_SQL,
     NPMI_SCORES_SQL,
     PAIR_MARGINALS_SQL,
     PMI_SCORES_SQL,
@@ -19,8 +22,9 @@ from wordbond.plans.scoring import (
     SORTED_COLLOCATIONS_SQL,
     THRESHOLD_COLLOCATIONS_SQL,
     TOP_COLLOCATIONS_PER_DECADE_SQL,
+    WORD_ASSOCIATES_SQL,
 )
-from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL
+from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL, DOCUMENT_COLLOCATIONS_SQL
 
 ORACLES = {
     "clean_pair_records": CLEAN_PAIR_RECORDS_SQL,
@@ -40,4 +44,9 @@ ORACLES = {
     "threshold_collocations": THRESHOLD_COLLOCATIONS_SQL,
     "corpus_pmi_collocations": CORPUS_PMI_COLLOCATIONS_SQL,
     "top_collocations_per_decade": TOP_COLLOCATIONS_PER_DECADE_SQL,
+    "filter_stop_words_by_lang": FILTER_STOP_WORDS_BY_LANG_SQL,
+    "line_quality_report": LINE_QUALITY_REPORT_SQL,
+    "npmi_collocations": NPMI_COLLOCATIONS_SQL,
+    "word_associates": WORD_ASSOCIATES_SQL,
+    "document_collocations": DOCUMENT_COLLOCATIONS_SQL,
 }

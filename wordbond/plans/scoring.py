@@ -139,3 +139,18 @@ SELECT decade, w1, w2, c12, pmi, rank FROM (
          row_number() OVER (PARTITION BY decade ORDER BY round(pmi, 6) DESC, w1, w2)::INTEGER AS rank
   FROM scores WHERE pmi IS NOT NULL
 ) WHERE rank <= 100"""
+NPMI_COLLOCATIONS_SQL = _scored_sql(total="corpus", remove_stop=True) + _NPMI_SQL + """,
+nsum AS (SELECT decade, coalesce(sum(npmi), 0) AS npmi_sum FROM npmi GROUP BY decade),
+nrel AS (
+  SELECT n.*, CASE WHEN n.npmi IS NOT NULL AND s.npmi_sum <> 0 THEN n.npmi / s.npmi_sum END AS rel_npmi
+  FROM npmi n JOIN nsum s USING (decade)
+)
+SELECT decade, w1, w2, c12, npmi, rel_npmi,
+       row_number() OVER (ORDER BY decade, round(npmi, 6), w1, w2) AS position
+FROM nrel WHERE npmi >= 0.5 AND rel_npmi >= 0.0"""
+WORD_ASSOCIATES_SQL = _scored_sql(total="corpus", remove_stop=True) + _NPMI_SQL + """
+SELECT decade, w1, w2, c12, npmi, rank FROM (
+  SELECT decade, w1, w2, c12, npmi,
+         row_number() OVER (PARTITION BY decade, w1 ORDER BY round(npmi, 6) DESC, c12 DESC, w2)::INTEGER AS rank
+  FROM npmi WHERE npmi IS NOT NULL
+) WHERE rank <= 5"""

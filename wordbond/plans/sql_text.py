@@ -97,3 +97,31 @@ npmi AS (
               WHEN ln(t.n_corpus) - ln(s.c12) <> 0 THEN s.pmi / (ln(t.n_corpus) - ln(s.c12)) END AS npmi
   FROM scores s JOIN totals t USING (decade)
 )"""
+
+
+def records_by_own_stop_list() -> str:
+    """CTEs ending in ``records`` for both corpora, each without pairs holding a word of its own stop list."""
+    return PARSED_LINES + "," + CLEAN_STOP + f""",
+split AS (
+  SELECT corpus, year, occurrences, {java_trim("string_split(ngram, ' ')[1]")} AS w1,
+         {java_trim("string_split(ngram, ' ')[2]")} AS w2
+  FROM good
+),
+records AS (
+  SELECT corpus, year - year % 10 AS decade, w1, w2, occurrences FROM split s
+  WHERE regexp_matches(w1, '^[A-Za-zא-ת]') AND regexp_matches(w2, '^[A-Za-zא-ת]')
+    AND NOT EXISTS (SELECT 1 FROM clean_stop c WHERE c.lang = s.corpus AND c.word = lower(s.w1))
+    AND NOT EXISTS (SELECT 1 FROM clean_stop c WHERE c.lang = s.corpus AND c.word = lower(s.w2))
+)"""
+
+
+DOCUMENT_RECORDS = r"""
+tk AS (SELECT doc_id, regexp_extract_all(text, '[\p{L}\p{M}\p{N}]+|\S') AS t FROM documents),
+bigrams AS (
+  SELECT (1950 + doc_id % 70)::INTEGER AS year, a AS w1, b AS w2
+  FROM (SELECT doc_id, unnest(t[1:len(t) - 1]) AS a, unnest(t[2:len(t)]) AS b FROM tk WHERE len(t) > 1)
+),
+records AS (
+  SELECT year - year % 10 AS decade, w1, w2, 1::BIGINT AS occurrences FROM bigrams
+  WHERE regexp_matches(w1, '^[A-Za-zא-ת]') AND regexp_matches(w2, '^[A-Za-zא-ת]')
+)"""

@@ -19,6 +19,8 @@ from wordbond.operators.joins import checked_broadcast, keep
 from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
 from wordbond.plans.runs import DEFAULT_ARGS, parse_run_args
+from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
+from wordbond.plans.sql_text import scored as _scored_sql
 from wordbond.sources import tables
 
 MIN_PMI_GRID = [float(v) for v in range(0, 21, 2)]
@@ -220,5 +222,46 @@ def late_arrival_impact(spark: SparkSession, tables_dir: str, cutoff: datetime =
     return wide.where(pb != pa).select("decade", "w1", "w2", "pmi_before", "pmi_after", pa.alias("passed_after"))
 
 
+# Reference SQL (DuckDB, tables as views) for the analyses of the default run.
+COLLOCATION_TRAJECTORIES_SQL = _DEFAULT_RUN_SQL + """
+SELECT w1, w2, list_sort(list(decade)) AS decades, min(decade) AS first_decade, max(decade) AS last_decade,
+       count(*)::INTEGER AS passes, max(pmi) AS max_pmi
+FROM result GROUP BY w1, w2 HAVING count(*) >= 3"""
+EMERGING_COLLOCATIONS_SQL = _DEFAULT_RUN_SQL + """
+SELECT r.decade, r.w1, r.w2, r.pmi, p.pmi AS prev_pmi
+FROM result r
+LEFT JOIN scores p ON p.decade = r.decade - 10 AND p.w1 = r.w1 AND p.w2 = r.w2 AND p.pmi IS NOT NULL
+WHERE r.decade > (SELECT min(decade) FROM records)
+  AND NOT EXISTS (SELECT 1 FROM result q WHERE q.decade = r.decade - 10 AND q.w1 = r.w1 AND q.w2 = r.w2)"""
+DECADE_SUMMARY_SQL = _DEFAULT_RUN_SQL + """,
+recs AS (SELECT decade, count(*)::BIGINT AS records FROM records GROUP BY decade),
+words AS (
+  SELECT decade, count(DISTINCT word)::BIGINT AS words
+  FROM (SELECT decade, w1 AS word FROM counts UNION ALL SELECT decade, w2 FROM counts) GROUP BY decade
+),
+passing AS (SELECT decade, count(*)::BIGINT AS passing FROM result GROUP BY decade)
+SELECT r.decade, r.records, w.words, t.n_pairs AS pairs, t.n_corpus, t.n_weighted, s.pmi_sum,
+       coalesce(p.passing, 0)::BIGINT AS passing
+FROM recs r JOIN words w USING (decade) JOIN totals t USING (decade) JOIN sums s USING (decade)
+LEFT JOIN passing p USING (decade)"""
+THRESHOLD_SWEEP_SQL = _DEFAULT_RUN_SQL + """,
+mins AS (SELECT unnest(range(0, 21, 2))::DOUBLE AS min_pmi),
+rels AS (SELECT unnest([0.0, 1e-6, 1e-5, 1e-4]) AS rel_min_pmi),
+decades AS (SELECT DISTINCT decade FROM rel WHERE pmi IS NOT NULL)
+SELECT d.decade, m.min_pmi, q.rel_min_pmi,
+       (SELECT count(*) FROM rel x WHERE x.decade = d.decade AND x.pmi >= m.min_pmi
+          AND x.rel_pmi >= q.rel_min_pmi)::BIGINT AS passing
+FROM decades d, mins m, rels q"""
+ONCE_PER_RECORD_COLLOCATIONS_SQL = _scored_sql(remove_stop=True, source="once", prefix="""
+once AS (
+  SELECT source_file, rec_key, arg_min(value, arrived_at) AS value, arg_min(corpus, arrived_at) AS corpus
+  FROM ngram_lines GROUP BY source_file, rec_key
+),""") + """
+SELECT decade, w1, w2, pmi, rel_pmi, row_number() OVER (ORDER BY decade, round(pmi, 6), w1, w2) AS position
+FROM rel WHERE pmi >= 15.0 AND rel_pmi >= 0.0"""
+
+
 __all__ = ["collocation_trajectories", "decade_summary", "emerging_collocations", "judged_pair_evaluation",
-           "late_arrival_impact", "learn_pmi_threshold", "once_per_record_collocations", "threshold_sweep"]
+           "late_arrival_impact", "learn_pmi_threshold", "once_per_record_collocations", "threshold_sweep",
+           "COLLOCATION_TRAJECTORIES_SQL", "DECADE_SUMMARY_SQL", "EMERGING_COLLOCATIONS_SQL",
+           "ONCE_PER_RECORD_COLLOCATIONS_SQL", "THRESHOLD_SWEEP_SQL"]

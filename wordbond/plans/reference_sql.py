@@ -9,7 +9,14 @@ from wordbond.plans.corpus import (
     LINE_QUALITY_REPORT_SQL,
     QUARANTINE_MALFORMED_LINES_SQL,
 )
-from wordbond.plans.runs import VALIDATE_RUN_REQUESTS_SQL
+from wordbond.plans.analysis import (
+    COLLOCATION_TRAJECTORIES_SQL,
+    DECADE_SUMMARY_SQL,
+    EMERGING_COLLOCATIONS_SQL,
+    ONCE_PER_RECORD_COLLOCATIONS_SQL,
+    THRESHOLD_SWEEP_SQL,
+)
+from wordbond.plans.runs import COLLOCATION_RUN_SQL, INITIAL_COUNT_JOB_SQL, VALIDATE_RUN_REQUESTS_SQL
 from wordbond.plans.scoring import (
     CORPUS_PMI_COLLOCATIONS_SQL,
     DECADE_PMI_SUMS_SQL,
@@ -49,4 +56,11 @@ ORACLES = {
     "npmi_collocations": NPMI_COLLOCATIONS_SQL,
     "word_associates": WORD_ASSOCIATES_SQL,
     "document_collocations": DOCUMENT_COLLOCATIONS_SQL,
+    "collocation_run": COLLOCATION_RUN_SQL,
+    "initial_count_job": INITIAL_COUNT_JOB_SQL,
+    "collocation_trajectories": COLLOCATION_TRAJECTORIES_SQL,
+    "emerging_collocations": EMERGING_COLLOCATIONS_SQL,
+    "decade_summary": DECADE_SUMMARY_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "once_per_record_collocations": ONCE_PER_RECORD_COLLOCATIONS_SQL,
 }

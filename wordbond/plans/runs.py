@@ -21,6 +21,8 @@ from wordbond.operators import scoring as S
 from wordbond.operators.joins import checked_broadcast, keep, materialize
 from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
+from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
+from wordbond.plans.sql_text import clean_records as _clean_records_sql
 from wordbond.session import new_work_dir
 from wordbond.sources import keyed_text as K
 from wordbond.sources import tables
@@ -240,3 +242,8 @@ SELECT request_id, reason IS NULL AS valid, reason,
        CASE WHEN reason IS NULL THEN args[3] END AS lang,
        CASE WHEN reason IS NULL THEN args[4] = '0' END AS remove_stop_words
 FROM r"""
+COLLOCATION_RUN_SQL = _DEFAULT_RUN_SQL + """
+SELECT decade, w1, w2, pmi, rel_pmi, row_number() OVER (ORDER BY decade, round(pmi, 6), w1, w2) AS position
+FROM result"""
+INITIAL_COUNT_JOB_SQL = "WITH " + _clean_records_sql(remove_stop=True) + """
+SELECT decade, w1, w2, sum(occurrences)::BIGINT AS c12, count(*)::BIGINT AS n_records FROM records GROUP BY ALL"""

@@ -17,6 +17,18 @@ def strict_int(x: str, type_name: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {type_name}) END"
 
 
+def parsed_lines(source: str = "ngram_lines") -> str:
+    return f"""
+parsed AS (
+  SELECT *, f[1] AS ngram, {strict_int('f[2]', 'INTEGER')} AS year, {strict_int('f[3]', 'BIGINT')} AS occurrences
+  FROM (SELECT *, string_split(coalesce(value, ''), chr(9)) AS f FROM {source})
+),
+good AS (
+  SELECT * FROM parsed
+  WHERE len(f) >= 3 AND contains(ngram, ' ') AND year IS NOT NULL AND occurrences IS NOT NULL
+)"""
+
+
 PARSED_LINES = f"""
 parsed AS (
   SELECT *, f[1] AS ngram, {strict_int('f[2]', 'INTEGER')} AS year, {strict_int('f[3]', 'BIGINT')} AS occurrences
@@ -35,11 +47,12 @@ clean_stop AS (
 )"""
 
 
-def clean_records(corpus_filter: str = "corpus = 'eng'", remove_stop: bool = False) -> str:
+def clean_records(corpus_filter: str = "corpus = 'eng'", remove_stop: bool = False,
+                  source: str = "ngram_lines") -> str:
     """CTEs ending in ``records``; with ``remove_stop``, pairs holding an English stop word are left out."""
     stop = (" AND lower(w1) NOT IN (SELECT word FROM clean_stop WHERE lang = 'eng')"
             " AND lower(w2) NOT IN (SELECT word FROM clean_stop WHERE lang = 'eng')") if remove_stop else ""
-    return PARSED_LINES + "," + CLEAN_STOP + f""",
+    return parsed_lines(source) + "," + CLEAN_STOP + f""",
 split AS (
   SELECT corpus, year, occurrences, {java_trim("string_split(ngram, ' ')[1]")} AS w1,
          {java_trim("string_split(ngram, ' ')[2]")} AS w2
@@ -78,9 +91,15 @@ rel AS (
 )"""
 
 
-def scored(corpus_filter: str = "corpus = 'eng'", total: str = "weighted", remove_stop: bool = False) -> str:
+def scored(corpus_filter: str = "corpus = 'eng'", total: str = "weighted", remove_stop: bool = False,
+           source: str = "ngram_lines", prefix: str = "") -> str:
     n = "n_weighted" if total == "weighted" else "n_corpus"
-    return "WITH " + clean_records(corpus_filter, remove_stop) + SCORED.replace("{n}", n)
+    return "WITH " + prefix + clean_records(corpus_filter, remove_stop, source) + SCORED.replace("{n}", n)
+
+
+# The launcher's default run: English, English stop words removed, thresholds 15.0 and 0.
+DEFAULT_RUN = scored(remove_stop=True) + """,
+result AS (SELECT * FROM rel WHERE pmi >= 15.0 AND rel_pmi >= 0.0)"""
 
 
 def sorted_result(min_pmi: float, rel_min: float) -> str:

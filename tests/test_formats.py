@@ -41,3 +41,15 @@ def test_score_first_order(spark):
     expected = sorted(rows, key=lambda r: (round(r.pmi, 6), r.w1, r.w2, r.decade))
     assert [r.position for r in expected] == list(range(1, len(rows) + 1))
     assert [r.decade for r in expected] != sorted(r.decade for r in expected)
+
+
+def test_first_scan_per_page(spark):
+    from wordbond.operators.text_records import first_scan_per_page
+
+    # Invented scans: page (1, 1) scanned three times, page (1, 2) once, one scan without text.
+    rows = [(30, 1, 1, 1900, "eng", "c"), (10, 1, 1, 1900, "eng", None), (20, 1, 1, None, "eng", "b"),
+            (40, 1, 2, 1900, "eng", "d")]
+    df = spark.createDataFrame(rows, "page_id bigint, volume_id bigint, page_no int, pub_year int, lang string, "
+                                     "text string")
+    got = sorted(tuple(r) for r in first_scan_per_page(df).collect())
+    assert got == [(10, 1, 1, 1900, "eng", None), (40, 1, 2, 1900, "eng", "d")]

@@ -63,6 +63,8 @@ def spread(df: DataFrame) -> DataFrame:
     single-split input (one big row group) would otherwise leave one task to
     do all the per-row work.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)

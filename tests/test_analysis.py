@@ -54,3 +54,23 @@ def test_classifier_held_out_accuracy(spark):
     pred = model.transform(test).select((F.col("prediction") == F.col("label").cast("double")).alias("ok"))
     accuracy = pred.where("ok").count() / pred.count()
     assert accuracy > 0.9
+
+
+def test_stop_word_impact_matches_two_runs(spark, data_dir):
+    from wordbond.plans.core import collocations, pair_statistics, run_records
+
+    sf = f"{data_dir}/sf0.001"
+    got = {r.decade: r for r in analysis.stop_word_impact(spark, sf).collect()}
+    for removed, suffix in ((False, "all"), (True, "without_stop")):
+        records = run_records(spark, sf, "eng", removed)
+        per = {}
+        for r in records.groupBy("decade").count().collect():
+            per.setdefault(r.decade, {})["records"] = r["count"]
+        for r in pair_statistics(records).groupBy("decade").count().collect():
+            per[r.decade]["pairs"] = r["count"]
+        for r in collocations(records, 15.0, 0.0).groupBy("decade").count().collect():
+            per[r.decade]["passing"] = r["count"]
+        for d, v in per.items():
+            assert got[d][f"records_{suffix}"] == v["records"]
+            assert got[d][f"pairs_{suffix}"] == v["pairs"]
+            assert got[d][f"passing_{suffix}"] == v.get("passing", 0)

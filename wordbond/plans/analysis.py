@@ -264,4 +264,35 @@ FROM rel WHERE pmi >= 15.0 AND rel_pmi >= 0.0"""
 __all__ = ["collocation_trajectories", "decade_summary", "emerging_collocations", "judged_pair_evaluation",
            "late_arrival_impact", "learn_pmi_threshold", "once_per_record_collocations", "threshold_sweep",
            "COLLOCATION_TRAJECTORIES_SQL", "DECADE_SUMMARY_SQL", "EMERGING_COLLOCATIONS_SQL",
-           "ONCE_PER_RECORD_COLLOCATIONS_SQL", "THRESHOLD_SWEEP_SQL"]
+           "ONCE_PER_RECORD_COLLOCATIONS_SQL", "THRESHOLD_SWEEP_SQL", "stop_word_impact"]
+
+
+def stop_word_impact(spark: SparkSession, tables_dir: str, lang: str = "eng", min_pmi: float = 15.0,
+                     rel_min_pmi: float = 0.0) -> DataFrame:
+    """Per decade: records, distinct pairs and passing pairs with and without the English stop list.
+
+    Helps choose a run's stop flag.  Both variants come from one parse of the
+    corpus (stop-word pairs are flagged, not re-read) and are scored in one
+    job with the variant as a grouping key.
+    """
+    records = core.clean_records(core.corpus_lines(spark, tables_dir, lang))
+    flagged = R.flag_stop_pairs(records, R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG))
+    both = (flagged.withColumn("stop_words_removed", F.lit(False))
+            .unionByName(flagged.where(~F.col("has_stop")).withColumn("stop_words_removed", F.lit(True)))
+            .drop("has_stop"))
+    by = ["stop_words_removed"]
+    stats = core.pair_statistics(both, by)
+    rel = core.relative(core.scores(stats, by), by)
+    passing = S.threshold(rel, min_pmi, rel_min_pmi).groupBy(*by, "decade").agg(F.count(F.lit(1)).alias("passing"))
+    recs = both.groupBy(*by, "decade").agg(F.count(F.lit(1)).alias("records"))
+    pairs = stats.groupBy(*by, "decade").agg(F.count(F.lit(1)).alias("pairs"))
+    wide = recs.join(pairs, [*by, "decade"], "left").join(passing, [*by, "decade"], "left").fillna(0, ["passing"])
+    kept, dropped = F.col("stop_words_removed"), ~F.col("stop_words_removed")
+    return wide.groupBy("decade").agg(
+        F.max(F.when(dropped, F.col("records"))).alias("records_all"),
+        F.max(F.when(kept, F.col("records"))).alias("records_without_stop"),
+        F.max(F.when(dropped, F.col("pairs"))).alias("pairs_all"),
+        F.max(F.when(kept, F.col("pairs"))).alias("pairs_without_stop"),
+        F.max(F.when(dropped, F.col("passing"))).alias("passing_all"),
+        F.max(F.when(kept, F.col("passing"))).alias("passing_without_stop"),
+    ).fillna(0)

@@ -201,13 +201,14 @@ def learn_pmi_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrival_impact(spark: SparkSession, tables_dir: str, cutoff: datetime = LATE_CUTOFF) -> DataFrame:
     """Pairs whose pass/fail changes when files arriving after ``cutoff`` are included.
 
-    Both inputs are scored in one job, the input ('before' or 'after') being
-    one more grouping key.
+    Both inputs are read in one pass and scored in one job, the input
+    ('before' or 'after') being one more grouping key.
     """
     run = parse_run_args(DEFAULT_ARGS)
     lines = core.corpus_lines(spark, tables_dir, run.lang)
-    tagged = (lines.where(F.col("arrived_at") < F.lit(cutoff)).withColumn("side", F.lit("before"))
-              .unionByName(lines.withColumn("side", F.lit("after"))))
+    # One pass over the lines: every line feeds 'after', lines before the cutoff also feed 'before'.
+    tagged = (lines.withColumn("side", F.explode(F.array(F.lit("after"), F.lit("before"))))
+              .where((F.col("side") == "after") | (F.col("arrived_at") < F.lit(cutoff))))
     records = core.clean_records(tagged, keep_cols=["side"])
     records = R.drop_stop_pairs(records, R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG))
     by = ["side"]
@@ -271,14 +272,15 @@ def stop_word_impact(spark: SparkSession, tables_dir: str, lang: str = "eng", mi
                      rel_min_pmi: float = 0.0) -> DataFrame:
     """Per decade: records, distinct pairs and passing pairs with and without the English stop list.
 
-    Helps choose a run's stop flag.  Both variants come from one parse of the
-    corpus (stop-word pairs are flagged, not re-read) and are scored in one
-    job with the variant as a grouping key.
+    Helps choose a run's stop flag.  Both variants come from one pass over
+    the corpus (stop-word pairs are flagged, not re-read) and are scored in
+    one job with the variant as a grouping key.
     """
     records = core.clean_records(core.corpus_lines(spark, tables_dir, lang))
     flagged = R.flag_stop_pairs(records, R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG))
-    both = (flagged.withColumn("stop_words_removed", F.lit(False))
-            .unionByName(flagged.where(~F.col("has_stop")).withColumn("stop_words_removed", F.lit(True)))
+    # Each record goes to both variants in the same pass; the stop-word variant drops flagged ones.
+    both = (flagged.withColumn("stop_words_removed", F.explode(F.array(F.lit(False), F.lit(True))))
+            .where(~(F.col("stop_words_removed") & F.col("has_stop")))
             .drop("has_stop"))
     by = ["stop_words_removed"]
     stats = core.pair_statistics(both, by)

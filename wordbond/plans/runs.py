@@ -18,7 +18,7 @@ from wordbond.functions.text import CONTROL_AND_SPACE, DECIMAL_PATTERN, java_dou
 from wordbond.operators import counts as C
 from wordbond.operators import records as R
 from wordbond.operators import scoring as S
-from wordbond.operators.joins import checked_broadcast, keep, materialize
+from wordbond.operators.joins import checked_broadcast, keep, materialize, spread
 from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
 from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
@@ -195,8 +195,9 @@ def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str
     langs = sorted({v["lang"] for v in variants})
     lines = tables.ngram_lines(spark, tables_dir).where(F.col("corpus").isin(*langs))
     stops = R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG)
-    # One parse of the needed corpora; each variant is a filter of it.
-    records = keep(R.flag_stop_pairs(core.clean_records(lines, keep_cols=["corpus"]), stops))
+    # One parse of the needed corpora, written once; each variant is a filter of that table.
+    records = materialize(R.flag_stop_pairs(core.clean_records(spread(lines), keep_cols=["corpus"]), stops),
+                          "request-records")
     scored = None
     for v in variants:
         part = records.where(F.col("corpus") == v["lang"])

@@ -71,7 +71,7 @@ def decade_totals(pair_stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per decade: ``n_weighted`` (sum of c1 over distinct pairs, exact as decimal(38,0)),
     ``n_corpus`` (sum of c12) and ``n_pairs``.
 
-    The weighted total is what the classic job uses as n: a first word's total
+    The weighted total is what a staged run uses as n: a first word's total
     is added once per distinct partner, so it exceeds the corpus size.
     """
     return pair_stats.groupBy(*_keys(by)).agg(

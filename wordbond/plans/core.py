@@ -14,7 +14,7 @@ from wordbond.operators.joins import materialize
 from wordbond.operators.ordering import number_rows
 from wordbond.sources import tables
 
-STOP_LIST_LANG = "eng"  # the classic job applies the English list to every corpus
+STOP_LIST_LANG = "eng"  # a staged run applies the English list to every corpus
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def result_order(score_col: str = "pmi", by_decade: bool = True) -> list[Column]
     """Decade, score rounded to 6 places ascending, then the pair's words in binary order.
 
     ``by_decade=False`` orders by score first and puts the decade last, the
-    order the classic job's files end up in.
+    order that keyed-text result files of a staged run are written in.
     """
     score, words = F.round(F.col(score_col), 6), [F.col("w1"), F.col("w2")]
     return [F.col("decade"), score, *words] if by_decade else [score, *words, F.col("decade")]
@@ -80,7 +80,7 @@ def result_order(score_col: str = "pmi", by_decade: bool = True) -> list[Column]
 
 def collocations(records: DataFrame, min_pmi: float, rel_min_pmi: float, by: Sequence[str] = (),
                  total: str = "weighted", by_decade: bool = True) -> DataFrame:
-    """The classic result: pairs passing both thresholds, numbered in result order within ``by``."""
+    """The staged run's result: pairs passing both thresholds, numbered in result order within ``by``."""
     rel = relative(scores(pair_statistics(records, by), by, total), by)
     passing = S.threshold(rel, min_pmi, rel_min_pmi).select(*by, "decade", "w1", "w2", "pmi", "rel_pmi")
     return number_rows(passing, result_order(by_decade=by_decade), by)
@@ -91,7 +91,7 @@ def extract_collocations(records: DataFrame, min_pmi: float, rel_min_pmi: float,
     """One call from clean records (decade, w1, w2, occurrences) to numbered collocations.
 
     ``stop_words`` (one column ``word``, lower case) removes pairs holding one
-    of them before anything is counted; ``total`` picks the weighted (classic)
+    of them before anything is counted; ``total`` picks the weighted (staged-run)
     or the corpus decade total.
     """
     if stop_words is not None:

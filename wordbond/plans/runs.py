@@ -99,7 +99,7 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each submitted request's verdict and parsed parameters, before any corpus work."""
+    """Each submitted request's outcome and parsed parameters, before any corpus work."""
     return checked_requests(tables.run_requests(spark, tables_dir))
 
 

@@ -37,7 +37,7 @@ def decade_totals(spark: SparkSession, tables_dir: str, lang: str = "eng", remov
 
 def pmi_scores(spark: SparkSession, tables_dir: str, lang: str = "eng", remove_stop_words: bool = False,
                total: str = "weighted") -> DataFrame:
-    """PMI of every counted pair, with the weighted (classic) or the corpus decade total."""
+    """PMI of every counted pair, with the weighted (staged-run) or the corpus decade total."""
     scored = core.scores(_stats(spark, tables_dir, lang, remove_stop_words), total=total)
     return scored.select("decade", "w1", "w2", "c12", "c1", "c2", "pmi")
 

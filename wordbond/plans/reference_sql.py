@@ -18,6 +18,7 @@ from wordbond.plans.analysis import (
 )
 from wordbond.plans.runs import COLLOCATION_RUN_SQL, INITIAL_COUNT_JOB_SQL, VALIDATE_RUN_REQUESTS_SQL
 from wordbond.plans.scoring import (
+    COLLOCATIONS_BOTH_CORPORA_SQL,
     CORPUS_PMI_COLLOCATIONS_SQL,
     DECADE_PMI_SUMS_SQL,
     DECADE_TOTALS_SQL,
@@ -63,4 +64,5 @@ ORACLES = {
     "decade_summary": DECADE_SUMMARY_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "once_per_record_collocations": ONCE_PER_RECORD_COLLOCATIONS_SQL,
+    "collocations_both_corpora": COLLOCATIONS_BOTH_CORPORA_SQL,
 }

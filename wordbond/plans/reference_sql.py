@@ -32,7 +32,7 @@ from wordbond.plans.scoring import (
     TOP_COLLOCATIONS_PER_DECADE_SQL,
     WORD_ASSOCIATES_SQL,
 )
-from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL, DOCUMENT_COLLOCATIONS_SQL
+from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL, DOCUMENT_COLLOCATIONS_SQL, PAGE_COLLOCATIONS_SQL
 
 ORACLES = {
     "clean_pair_records": CLEAN_PAIR_RECORDS_SQL,
@@ -65,4 +65,5 @@ ORACLES = {
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
     "once_per_record_collocations": ONCE_PER_RECORD_COLLOCATIONS_SQL,
     "collocations_both_corpora": COLLOCATIONS_BOTH_CORPORA_SQL,
+    "page_collocations": PAGE_COLLOCATIONS_SQL,
 }

@@ -20,6 +20,8 @@ from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
 from wordbond.plans.runs import DEFAULT_ARGS, parse_run_args
 from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
+from wordbond.plans.sql_text import PER_CORPUS_SCORED as _PER_CORPUS_SQL
+from wordbond.plans.sql_text import records_by_english_stop_list as _english_stop_sql
 from wordbond.plans.sql_text import scored as _scored_sql
 from wordbond.sources import tables
 
@@ -253,6 +255,30 @@ SELECT d.decade, m.min_pmi, q.rel_min_pmi,
        (SELECT count(*) FROM rel x WHERE x.decade = d.decade AND x.pmi >= m.min_pmi
           AND x.rel_pmi >= q.rel_min_pmi)::BIGINT AS passing
 FROM decades d, mins m, rels q"""
+JUDGED_PAIR_EVALUATION_SQL = "WITH " + _english_stop_sql() + _PER_CORPUS_SQL + """,
+predicted AS (SELECT corpus, decade, w1, w2 FROM rel WHERE pmi >= 15.0 AND rel_pmi >= 0.0),
+votes AS (
+  SELECT corpus, w1, w2, decade, count(*) FILTER (WHERE is_collocation) AS yes,
+         count(*) FILTER (WHERE NOT is_collocation) AS no
+  FROM pair_judgments WHERE is_collocation IS NOT NULL GROUP BY ALL
+),
+examples AS (SELECT corpus, w1, w2, decade, yes > no AS label FROM votes WHERE yes <> no),
+joined AS (
+  SELECT e.corpus, e.label, p.w1 IS NOT NULL AS predicted
+  FROM examples e LEFT JOIN predicted p USING (corpus, decade, w1, w2)
+),
+agg AS (
+  SELECT corpus, count(*)::BIGINT AS judged,
+         count(*) FILTER (WHERE label AND predicted)::BIGINT AS tp,
+         count(*) FILTER (WHERE NOT label AND predicted)::BIGINT AS fp,
+         count(*) FILTER (WHERE label AND NOT predicted)::BIGINT AS fn,
+         count(*) FILTER (WHERE NOT label AND NOT predicted)::BIGINT AS tn
+  FROM joined GROUP BY corpus
+)
+SELECT corpus, judged, tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM agg"""
 ONCE_PER_RECORD_COLLOCATIONS_SQL = _scored_sql(remove_stop=True, source="once", prefix="""
 once AS (
   SELECT source_file, rec_key, arg_min(value, arrived_at) AS value, arg_min(corpus, arrived_at) AS corpus
@@ -265,7 +291,8 @@ FROM rel WHERE pmi >= 15.0 AND rel_pmi >= 0.0"""
 __all__ = ["collocation_trajectories", "decade_summary", "emerging_collocations", "judged_pair_evaluation",
            "late_arrival_impact", "learn_pmi_threshold", "once_per_record_collocations", "threshold_sweep",
            "COLLOCATION_TRAJECTORIES_SQL", "DECADE_SUMMARY_SQL", "EMERGING_COLLOCATIONS_SQL",
-           "ONCE_PER_RECORD_COLLOCATIONS_SQL", "THRESHOLD_SWEEP_SQL", "stop_word_impact"]
+           "ONCE_PER_RECORD_COLLOCATIONS_SQL", "THRESHOLD_SWEEP_SQL", "JUDGED_PAIR_EVALUATION_SQL",
+           "stop_word_impact"]
 
 
 def stop_word_impact(spark: SparkSession, tables_dir: str, lang: str = "eng", min_pmi: float = 15.0,

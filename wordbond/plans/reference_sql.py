@@ -13,6 +13,7 @@ from wordbond.plans.analysis import (
     COLLOCATION_TRAJECTORIES_SQL,
     DECADE_SUMMARY_SQL,
     EMERGING_COLLOCATIONS_SQL,
+    JUDGED_PAIR_EVALUATION_SQL,
     ONCE_PER_RECORD_COLLOCATIONS_SQL,
     THRESHOLD_SWEEP_SQL,
 )
@@ -31,6 +32,7 @@ from wordbond.plans.scoring import (
     THRESHOLD_COLLOCATIONS_SQL,
     TOP_COLLOCATIONS_PER_DECADE_SQL,
     WORD_ASSOCIATES_SQL,
+    WORD_INDEX_SQL,
 )
 from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL, DOCUMENT_COLLOCATIONS_SQL, PAGE_COLLOCATIONS_SQL
 
@@ -66,4 +68,6 @@ ORACLES = {
     "once_per_record_collocations": ONCE_PER_RECORD_COLLOCATIONS_SQL,
     "collocations_both_corpora": COLLOCATIONS_BOTH_CORPORA_SQL,
     "page_collocations": PAGE_COLLOCATIONS_SQL,
+    "word_index": WORD_INDEX_SQL,
+    "judged_pair_evaluation": JUDGED_PAIR_EVALUATION_SQL,
 }

@@ -11,6 +11,7 @@ from wordbond.operators.ordering import number_rows, top_k
 from wordbond.plans import core
 from wordbond.plans.corpus import both_corpora_records
 from wordbond.plans.sql_text import NPMI as _NPMI_SQL
+from wordbond.plans.sql_text import PER_CORPUS_SCORED as _PER_CORPUS_SQL
 from wordbond.plans.sql_text import records_by_own_stop_list as _own_stop_sql
 from wordbond.plans.sql_text import scored as _scored_sql
 from wordbond.plans.sql_text import sorted_result as _sorted_sql
@@ -155,25 +156,18 @@ SELECT decade, w1, w2, c12, npmi, rank FROM (
          row_number() OVER (PARTITION BY decade, w1 ORDER BY round(npmi, 6) DESC, c12 DESC, w2)::INTEGER AS rank
   FROM npmi WHERE npmi IS NOT NULL
 ) WHERE rank <= 5"""
-COLLOCATIONS_BOTH_CORPORA_SQL = "WITH " + _own_stop_sql() + """,
-counts AS (SELECT corpus, decade, w1, w2, sum(occurrences)::BIGINT AS c12 FROM records GROUP BY ALL),
-stats AS (
-  SELECT *, (sum(c12) OVER (PARTITION BY corpus, decade, w1))::BIGINT AS c1,
-            (sum(c12) OVER (PARTITION BY corpus, decade, w2))::BIGINT AS c2
-  FROM counts
-),
-totals AS (SELECT corpus, decade, sum(c1::HUGEINT)::DOUBLE AS n FROM stats GROUP BY corpus, decade),
-scores AS (
-  SELECT s.*, CASE WHEN s.c12 > 0 AND s.c1 > 0 AND s.c2 > 0 AND t.n > 0
-                   THEN ln(s.c12) + ln(t.n) - ln(s.c1) - ln(s.c2) END AS pmi
-  FROM stats s JOIN totals t USING (corpus, decade)
-),
-sums AS (SELECT corpus, decade, coalesce(sum(pmi), 0) AS pmi_sum FROM scores GROUP BY corpus, decade),
-rel AS (
-  SELECT s.corpus, s.decade, s.w1, s.w2, s.pmi,
-         CASE WHEN s.pmi IS NOT NULL AND m.pmi_sum <> 0 THEN s.pmi / m.pmi_sum END AS rel_pmi
-  FROM scores s JOIN sums m USING (corpus, decade)
-)
+COLLOCATIONS_BOTH_CORPORA_SQL = "WITH " + _own_stop_sql() + _PER_CORPUS_SQL + """
 SELECT corpus, decade, w1, w2, pmi, rel_pmi,
        row_number() OVER (PARTITION BY corpus ORDER BY decade, round(pmi, 6), w1, w2) AS position
 FROM rel WHERE pmi >= 15.0 AND rel_pmi >= 0.0"""
+WORD_INDEX_SQL = _scored_sql() + """,
+roles AS (
+  SELECT decade, w1 AS word, true AS first, w2 AS partner, c12 FROM counts
+  UNION ALL SELECT decade, w2, false, w1, c12 FROM counts
+)
+SELECT decade, word,
+       coalesce(sum(c12) FILTER (WHERE first), 0)::BIGINT AS c1,
+       coalesce(sum(c12) FILTER (WHERE NOT first), 0)::BIGINT AS c2,
+       coalesce(list({'partner': partner, 'c12': c12} ORDER BY partner) FILTER (WHERE first), []) AS starts,
+       coalesce(list({'partner': partner, 'c12': c12} ORDER BY partner) FILTER (WHERE NOT first), []) AS ends
+FROM roles GROUP BY decade, word"""

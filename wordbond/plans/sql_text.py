@@ -144,3 +144,30 @@ records AS (
   SELECT year - year % 10 AS decade, w1, w2, 1::BIGINT AS occurrences FROM bigrams
   WHERE regexp_matches(w1, '^[A-Za-zא-ת]') AND regexp_matches(w2, '^[A-Za-zא-ת]')
 )"""
+
+
+# Scoring per (corpus, decade) from a ``records`` CTE that carries ``corpus``; ends in ``rel``.
+PER_CORPUS_SCORED = """,
+counts AS (SELECT corpus, decade, w1, w2, sum(occurrences)::BIGINT AS c12 FROM records GROUP BY ALL),
+stats AS (
+  SELECT *, (sum(c12) OVER (PARTITION BY corpus, decade, w1))::BIGINT AS c1,
+            (sum(c12) OVER (PARTITION BY corpus, decade, w2))::BIGINT AS c2
+  FROM counts
+),
+totals AS (SELECT corpus, decade, sum(c1::HUGEINT)::DOUBLE AS n FROM stats GROUP BY corpus, decade),
+scores AS (
+  SELECT s.*, CASE WHEN s.c12 > 0 AND s.c1 > 0 AND s.c2 > 0 AND t.n > 0
+                   THEN ln(s.c12) + ln(t.n) - ln(s.c1) - ln(s.c2) END AS pmi
+  FROM stats s JOIN totals t USING (corpus, decade)
+),
+sums AS (SELECT corpus, decade, coalesce(sum(pmi), 0) AS pmi_sum FROM scores GROUP BY corpus, decade),
+rel AS (
+  SELECT s.corpus, s.decade, s.w1, s.w2, s.pmi,
+         CASE WHEN s.pmi IS NOT NULL AND m.pmi_sum <> 0 THEN s.pmi / m.pmi_sum END AS rel_pmi
+  FROM scores s JOIN sums m USING (corpus, decade)
+)"""
+
+
+def records_by_english_stop_list() -> str:
+    """CTEs ending in ``records`` for both corpora, without pairs holding an English stop word."""
+    return clean_records(corpus_filter="true", remove_stop=True)

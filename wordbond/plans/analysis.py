@@ -21,6 +21,7 @@ from wordbond.plans import core
 from wordbond.plans.runs import DEFAULT_ARGS, parse_run_args
 from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
 from wordbond.plans.sql_text import PER_CORPUS_SCORED as _PER_CORPUS_SQL
+from wordbond.plans.sql_text import clean_records as _clean_records_sql
 from wordbond.plans.sql_text import records_by_english_stop_list as _english_stop_sql
 from wordbond.plans.sql_text import scored as _scored_sql
 from wordbond.sources import tables
@@ -279,6 +280,21 @@ SELECT corpus, judged, tp, fp, fn, tn,
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
 FROM agg"""
+# Both inputs side by side: 'after' holds every English line, 'before' those arriving before the cutoff.
+LATE_ARRIVAL_IMPACT_SQL = "WITH " + """
+sided AS (
+  SELECT source_file, rec_key, value, 'after' AS corpus, arrived_at FROM ngram_lines WHERE corpus = 'eng'
+  UNION ALL
+  SELECT source_file, rec_key, value, 'before' AS corpus, arrived_at FROM ngram_lines
+  WHERE corpus = 'eng' AND arrived_at < TIMESTAMPTZ '2026-11-10 00:00:00+00'
+),""" + _clean_records_sql(corpus_filter="true", remove_stop=True, source="sided") + _PER_CORPUS_SQL + """,
+flagged AS (SELECT *, coalesce(pmi >= 15.0 AND rel_pmi >= 0.0, false) AS pass FROM rel)
+SELECT decade, w1, w2, max(pmi) FILTER (WHERE corpus = 'before') AS pmi_before,
+       max(pmi) FILTER (WHERE corpus = 'after') AS pmi_after,
+       coalesce(bool_or(pass) FILTER (WHERE corpus = 'after'), false) AS passed_after
+FROM flagged GROUP BY decade, w1, w2
+HAVING coalesce(bool_or(pass) FILTER (WHERE corpus = 'before'), false)
+    <> coalesce(bool_or(pass) FILTER (WHERE corpus = 'after'), false)"""
 ONCE_PER_RECORD_COLLOCATIONS_SQL = _scored_sql(remove_stop=True, source="once", prefix="""
 once AS (
   SELECT source_file, rec_key, arg_min(value, arrived_at) AS value, arg_min(corpus, arrived_at) AS corpus
@@ -292,7 +308,7 @@ __all__ = ["collocation_trajectories", "decade_summary", "emerging_collocations"
            "late_arrival_impact", "learn_pmi_threshold", "once_per_record_collocations", "threshold_sweep",
            "COLLOCATION_TRAJECTORIES_SQL", "DECADE_SUMMARY_SQL", "EMERGING_COLLOCATIONS_SQL",
            "ONCE_PER_RECORD_COLLOCATIONS_SQL", "THRESHOLD_SWEEP_SQL", "JUDGED_PAIR_EVALUATION_SQL",
-           "stop_word_impact"]
+           "LATE_ARRIVAL_IMPACT_SQL", "stop_word_impact"]
 
 
 def stop_word_impact(spark: SparkSession, tables_dir: str, lang: str = "eng", min_pmi: float = 15.0,

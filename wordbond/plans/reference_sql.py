@@ -14,6 +14,7 @@ from wordbond.plans.analysis import (
     DECADE_SUMMARY_SQL,
     EMERGING_COLLOCATIONS_SQL,
     JUDGED_PAIR_EVALUATION_SQL,
+    LATE_ARRIVAL_IMPACT_SQL,
     ONCE_PER_RECORD_COLLOCATIONS_SQL,
     THRESHOLD_SWEEP_SQL,
 )
@@ -70,4 +71,5 @@ ORACLES = {
     "page_collocations": PAGE_COLLOCATIONS_SQL,
     "word_index": WORD_INDEX_SQL,
     "judged_pair_evaluation": JUDGED_PAIR_EVALUATION_SQL,
+    "late_arrival_impact": LATE_ARRIVAL_IMPACT_SQL,
 }

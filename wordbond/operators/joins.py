@@ -43,7 +43,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Deletes an execution's shuffle files when it ends, not when the driver collects its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int | str = "*", app: str = "wordbond", shuffle_partitions: int | None = None,
@@ -37,19 +39,14 @@ def local_session(cores: int | str = "*", app: str = "wordbond", shuffle_partiti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate tables, shared by every executor.
 
-    Every executor must see this folder, so it is read from the session and
-    never invented here.  A session without it cannot write job outputs.
+    It is the one named by ``spark.checkpoint.dir``; a session without it uses
+    the folder of its managed tables (``spark.sql.warehouse.dir``), which every
+    executor reaches as well.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        # A local session is one machine, so a private scratch folder is shared by all its tasks.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wordbond-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -62,3 +59,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+class WorkFolder:
+    """Intermediate tables of one job, written as Parquet under the shared folder.
+
+    Writing a step cuts its lineage, so a lost executor costs a re-read, and
+    lets Spark delete the step's shuffle files at once.  ``drop`` deletes steps
+    that nothing reads any more; it only ever touches folders this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, name)
+        self.steps: set[str] = set()
+
+    def write(self, df: DataFrame, step: str) -> DataFrame:
+        """Write ``df`` as step ``step`` (each name once) and return the written table."""
+        path = f"{self.root}/{step}"
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, None)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        self.steps.add(step)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *steps: str) -> None:
+        """Delete written steps."""
+        for step in steps:
+            if step not in self.steps:
+                raise ValueError(f"step {step!r} was not written here")
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{step}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.steps.discard(step)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 # An array, because products of arrays wrap at 64 bits without a warning.
 STEP = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
@@ -16,8 +15,30 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter((xxh3_64_intdigest(w) for w in words), dtype=np.uint64, count=len(words))
+# A random value per byte; white space has none, so it does not count.
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+INK = np.where(WHITE, np.uint64(0), BYTES)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of all texts, in order, and the number of words in each text."""
+    data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
+    ink = ~WHITE[data]
+    starts = np.flatnonzero(ink & ~np.concatenate([[False], ink[:-1]]))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    sizes = np.diff(np.searchsorted(starts, ends), prepend=0) if texts else np.zeros(0, dtype=np.int64)
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64), sizes
+    reach = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, reach)
+    powers = np.cumprod(np.repeat(STEP, reach.max()))
+    return mixed(np.add.reduceat(INK[data[starts[0]:]] * powers[place], starts - starts[0])), sizes
+
+
+def byte_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A value for every byte of all texts, in order, and the number of bytes in each text."""
+    return BYTES[np.frombuffer(b"".join(texts), dtype=np.uint8)], np.array([len(t) for t in texts], dtype=np.int64)
 
 
 def run_hashes(items: np.ndarray, size: int) -> np.ndarray:

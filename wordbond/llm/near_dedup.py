@@ -29,10 +29,8 @@ SEEDS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 def shingles(text: str) -> np.ndarray:
     """Sorted distinct hashes of a text's runs of five words; a shorter text is one run."""
-    words = text.encode().lower().split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    return np.unique(run_hashes(word_hashes(words), min(SHINGLE, len(words))))
+    words, _ = word_hashes([text.encode().lower()])
+    return np.unique(run_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 
 def signature(items: np.ndarray) -> np.ndarray:

@@ -17,10 +17,6 @@ from wordbond.sources.tables import documents
 LENGTH, GRAM = 13, 5
 
 
-def word_items(text: str) -> np.ndarray:
-    return word_hashes(text.encode().split())
-
-
 def cut_repeated_words(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Remove every word in a run of ``length`` words that also starts in a document with a smaller id.
 
@@ -33,7 +29,7 @@ def cut_repeated_words(docs: DataFrame, length: int = LENGTH, gram: int = GRAM)
     """
     work = WorkFolder(docs.sparkSession, "passages")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_starts(rows.where("doc_id is not null"), word_items, length, gram, work)
+    runs = repeated_starts(rows.where("doc_id is not null"), word_hashes, length, gram, work)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

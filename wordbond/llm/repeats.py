@@ -22,41 +22,67 @@ from wordbond.llm.hashes import STEP, mixed, run_hashes, running_least
 from wordbond.session import WorkFolder
 
 PLACE_BITS = 28
+# Bytes of text that are looked at together.
+CHUNK = 3_000_000
+# From texts to all their items in order, and the number of items in each.
+Items = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass
 class Stretches:
-    """Runs of passages that share an anchor, in order of their start."""
+    """Runs of passages that share an anchor, in order, for several texts."""
 
-    passages: np.ndarray  # hash of the passage starting at each item
-    starts: np.ndarray
-    counts: np.ndarray  # passages in each stretch
+    passages: np.ndarray  # hash of every passage
+    text: np.ndarray  # of each stretch
+    starts: np.ndarray  # first item in the text
+    counts: np.ndarray  # passages in the stretch
     anchors: np.ndarray
-    contents: np.ndarray  # hash of all passages of a stretch
+    contents: np.ndarray  # hash of all passages of the stretch
 
 
-def stretches(items: np.ndarray, length: int, gram: int) -> Stretches:
+def stretches(items: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> Stretches:
+    ends = np.cumsum(sizes)
+    # A passage lies within one text.
+    inside = np.repeat(ends, sizes)[:max(0, len(items) - length + 1)] - np.arange(max(0, len(items) - length + 1)) >= length
+    if not inside.any():
+        none, place = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        return Stretches(none, place, place, place, none, none)
     grams = run_hashes(items, gram)
-    passages = run_hashes(items, length)
-    if not len(passages):
-        none = np.zeros(0, dtype=np.uint64)
-        return Stretches(none, none.astype(np.int64), none.astype(np.int64), none, none)
-    place = np.uint64((1 << PLACE_BITS) - 1)
+    low = np.uint64((1 << PLACE_BITS) - 1)
     # The hash with the place in its low bits: the least one names the anchor, the leftmost of equals.
-    marked = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
-    at = (running_least(marked, length - gram + 1) & place).astype(np.int64)
-    starts = np.flatnonzero(np.diff(at, prepend=-1))
-    counts = np.diff(starts, append=len(at))
-    turn = (np.arange(len(at)) - np.repeat(starts, counts)).astype(np.uint64)
-    contents = np.add.reduceat(passages * mixed(turn + STEP), starts)
-    return Stretches(passages, starts, counts, grams[at[starts]], mixed(contents + counts.astype(np.uint64)))
+    marked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
+    at = (running_least(marked, length - gram + 1)[inside] & low).astype(np.int64)
+    passages, place = run_hashes(items, length)[inside], np.flatnonzero(inside)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    counts = np.diff(first, append=len(at))
+    turn = (np.arange(len(at)) - np.repeat(first, counts)).astype(np.uint64)
+    contents = np.add.reduceat(passages * mixed(turn + STEP), first)
+    text = np.searchsorted(ends, place[first], side="right")
+    return Stretches(passages, text, place[first] - (ends - sizes)[text], counts, grams[at[first]],
+                     mixed(contents + counts.astype(np.uint64)))
 
 
 def signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
 
-def repeated_starts(docs: DataFrame, items: Callable[[str], np.ndarray], length: int, gram: int,
+def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Batches cut into pieces of bounded text, with the texts as bytes; a longer text is a piece of its own."""
+    for batch in batches:
+        texts = [t.encode() for t in batch["text"]]
+        piece = np.cumsum([len(t) for t in texts]) // CHUNK if texts else np.zeros(0)
+        for _, rows in pd.Series(np.arange(len(texts))).groupby(piece):
+            yield batch.iloc[rows], texts[rows.iloc[0]:rows.iloc[-1] + 1]
+
+
+def among(text: np.ndarray, values: np.ndarray, wanted: pd.Series) -> np.ndarray:
+    """Whether each value is on the list of its own text."""
+    own = np.repeat(np.arange(len(wanted)), [len(w) for w in wanted])
+    listed = np.concatenate(list(wanted)).astype(np.int64).view(np.uint64)
+    return np.isin(values ^ mixed(text.astype(np.uint64) + STEP), listed ^ mixed(own.astype(np.uint64) + STEP))
+
+
+def repeated_starts(docs: DataFrame, items: Items, length: int, gram: int,
                     work: WorkFolder) -> DataFrame:
     """(doc_id, runs): where passages start that also start in a document with a smaller id.
 
@@ -64,10 +90,9 @@ def repeated_starts(docs: DataFrame, items: Callable[[str], np.ndarray], length:
     (first start, number of consecutive starts); documents without any are left out.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.unique(stretches(items(t), length, gram).anchors) for t in batch["text"]]
-            yield pd.DataFrame({"anchor": signed(np.concatenate(found)) if found else [],
-                                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])})
+        for batch, texts in chunks(batches):
+            s = stretches(*items(texts), length, gram)
+            yield pd.DataFrame({"anchor": signed(s.anchors), "doc_id": batch["doc_id"].to_numpy()[s.text]}).drop_duplicates()
 
     seeds = work.write(docs.mapInPandas(anchors, "anchor long, doc_id long"), "anchors")
     shared = work.write(seeds.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -76,15 +101,14 @@ def repeated_starts(docs: DataFrame, items: Callable[[str], np.ndarray], length:
     work.drop("anchors", "shared")
 
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-                s = stretches(items(text), length, gram)
-                on = np.isin(signed(s.anchors), np.asarray(wanted))
-                yield pd.DataFrame({"anchor": signed(s.anchors[on]), "content": signed(s.contents[on]), "doc_id": doc,
-                                    "start": s.starts[on], "n": s.counts[on]})
+        for batch, texts in chunks(batches):
+            s = stretches(*items(texts), length, gram)
+            on = among(s.text, s.anchors, batch["wanted"])
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[s.text[on]], "anchor": signed(s.anchors[on]),
+                                "content": signed(s.contents[on]), "start": s.starts[on], "n": s.counts[on]})
 
     found = work.write(docs.join(hits, "doc_id").mapInPandas(
-        matched, "anchor long, content long, doc_id long, start int, n int"), "stretches")
+        matched, "doc_id long, anchor long, content long, start int, n int"), "stretches")
     work.drop("hits")
     owners = work.write(found.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner")), "owners")
     equal = work.write(found.join(owners, ["anchor", "content"]).where("owner < doc_id").select("doc_id", "start", "n"),
@@ -98,14 +122,16 @@ def repeated_starts(docs: DataFrame, items: Callable[[str], np.ndarray], length:
     work.drop("owners", "varied")
 
     def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-                s = stretches(items(text), length, gram)
-                on = np.repeat(np.isin(signed(s.contents), np.asarray(wanted)), s.counts)
-                start = np.flatnonzero(on)
-                yield pd.DataFrame({"passage": signed(s.passages[start]), "doc_id": doc, "start": start})
-
-    passages = work.write(docs.join(open_, "doc_id").mapInPandas(extended, "passage long, doc_id long, start int"),
+        for batch, texts in chunks(batches):
+            s = stretches(*items(texts), length, gram)
+            on = among(s.text, s.contents, batch["wanted"])
+            counts, start = s.counts[on], s.starts[on]
+            turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy()[s.text[on]], counts),
+                                "passage": signed(s.passages[np.repeat(on, s.counts)]),
+                                "start": np.repeat(start, counts) + turn})
+
+    passages = work.write(docs.join(open_, "doc_id").mapInPandas(extended, "doc_id long, passage long, start int"),
                           "passages")
     work.drop("open")
     first = work.write(passages.groupBy("passage").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))

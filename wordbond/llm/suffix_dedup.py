@@ -9,17 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordbond.llm.hashes import mixed
+from wordbond.llm.hashes import byte_hashes
 from wordbond.llm.repeats import covered, repeated_starts
 from wordbond.session import WorkFolder
 from wordbond.sources.tables import documents
 
 LENGTH, GRAM = 50, 16
-BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
-
-
-def byte_items(text: str) -> np.ndarray:
-    return BYTES[np.frombuffer(text.encode(), dtype=np.uint8)]
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -34,7 +29,7 @@ def cut_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM)
     """
     work = WorkFolder(docs.sparkSession, "suffixes")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_starts(rows.where("doc_id is not null"), byte_items, length, gram, work)
+    runs = repeated_starts(rows.where("doc_id is not null"), byte_hashes, length, gram, work)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordbond.operators.joins import materialize
+
 
 def _keys(by: Sequence[str]) -> list[str]:
     return [*by, "decade"]
@@ -27,13 +29,14 @@ def attach_marginals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each counted pair ``c1`` (sum of c12 over its first word) and ``c2`` (over its second).
 
     Each marginal is a partial aggregate joined back on (decade, word).  A word
-    that starts a large share of all pairs makes one join key hot; adaptive
-    execution's skew join splits that partition, whereas a window over the
-    same key would hold the whole group in one task.
+    that starts a large share of all pairs makes one join key hot.  Spark splits
+    such a key only if both sides come straight from a shuffle, so the marginals
+    are written first.
     """
     k = _keys(by)
     first = counts.groupBy(*k, "w1").agg(F.sum("c12").alias("c1"))
     second = counts.groupBy(*k, "w2").agg(F.sum("c12").alias("c2"))
+    first, second = materialize(first, "first-words"), materialize(second, "second-words")
     return (
         counts.join(first, [*k, "w1"])
         .join(second, [*k, "w2"])

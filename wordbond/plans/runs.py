@@ -23,7 +23,7 @@ from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
 from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
 from wordbond.plans.sql_text import clean_records as _clean_records_sql
-from wordbond.session import new_work_dir
+from wordbond.session import make_folder, new_work_dir
 from wordbond.sources import keyed_text as K
 from wordbond.sources import tables
 
@@ -128,7 +128,7 @@ def run_stages(spark: SparkSession, records: DataFrame, run: RunArgs, out_dir: s
     rel = S.relative_scores(scored, sums)
     passing = S.threshold(rel, run.min_pmi, run.rel_min_pmi).select("decade", "w1", "w2", "pmi", "rel_pmi")
     result = number_rows(passing, core.result_order())
-    K.write_stage(K.scores_lines(result), out_dir, run.lang, "output6")
+    K.write_stage(K.scores_lines(result, carry=["position"]), out_dir, run.lang, "output6")
     return result
 
 
@@ -213,8 +213,12 @@ def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str
             & (rel["pmi"] >= req["min_pmi"]) & (rel["rel_pmi"] >= req["rel_min_pmi"]))
     matched = rel.join(req, cond).select("request_id", "decade", "w1", "w2", "pmi", "rel_pmi")
     result = number_rows(matched, core.result_order(), by=["request_id"])
-    lines = result.select("request_id", F.concat(K.pair_key(), F.lit("\t"), java_double_text("pmi")).alias("line"))
-    lines.write.partitionBy("request_id").text(f"{out_dir}/results")
+    lines = result.select("request_id", "position", F.concat(K.pair_key(), F.lit("\t"), java_double_text("pmi")).alias("line"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines.repartitionByRange(parts, "request_id", "position").sortWithinPartitions("request_id", "position").drop(
+        "position").write.partitionBy("request_id").text(f"{out_dir}/results")
+    for request in valid.select("request_id").collect():  # requests are submitted by hand; some match no pair
+        make_folder(spark, f"{out_dir}/results/request_id={request['request_id']}")
     return result
 
 

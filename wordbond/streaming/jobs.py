@@ -132,6 +132,8 @@ def stream_collocations(spark: SparkSession, tables_dir: str, min_pmi: str = DEF
         passing = S.threshold(rel, run.min_pmi, run.rel_min_pmi).select("decade", "w1", "w2", "pmi", "rel_pmi")
         numbered = number_rows(passing, core.result_order())
         numbered.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
+        # An empty result leaves no row behind, so the newest batch is recorded on its own.
+        spark.range(batch_id, batch_id + 1).write.mode("append").parquet(f"{out_dir}/published")
         for cached in (numbered, stats):
             cached.unpersist()
 
@@ -149,7 +151,7 @@ def published_collocations(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "decade int, w1 string, w2 string, pmi double, rel_pmi double, "
                                          "position bigint")
     versions = spark.read.parquet(folder)
-    last = versions.agg(F.max("batch_id")).first()[0]
+    last = spark.read.parquet(f"{out_dir}/published").agg(F.max("id")).first()[0]
     return versions.where(F.col("batch_id") == last).drop("batch_id")
 
 
@@ -185,8 +187,8 @@ def upsert_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     A delivery is the rows of one (source_file, arrived_at).  Per micro-batch:
     the earliest delivery of each file not yet in the merged-files table is
-    taken, its records counted once per rec_key, and the counts upserted by
-    key (c12 and n_records added, last_merged the latest delivery time) into
+    taken, and so are further parts of a delivery merged before; its records are
+    counted once per rec_key, and the counts upserted by key (c12 and n_records added, last_merged the latest delivery time) into
     a new table version.  A replayed batch rebuilds its version from the
     previous one, so re-merging is a no-op.
     """
@@ -195,12 +197,18 @@ def upsert_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
     def merge(batch: DataFrame, batch_id: int) -> None:
         files_dir, table_dir = f"{out_dir}/merged_files", f"{out_dir}/counts"
         deliveries = batch.groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at"))
+        done = None
         if path_exists(spark, files_dir):
-            done = spark.read.parquet(files_dir).where(F.col("batch_id") < batch_id).select("source_file")
-            deliveries = deliveries.join(done, "source_file", "left_anti")
+            done = spark.read.parquet(files_dir).where(F.col("batch_id") < batch_id)
+            merged_before = done.groupBy("source_file").agg(F.min("arrived_at").alias("merged_at"))
+            deliveries = deliveries.join(merged_before, "source_file", "left").select(
+                "source_file", F.coalesce("merged_at", "arrived_at").alias("arrived_at"))
         deliveries = deliveries.persist()
         rows = batch.join(checked_broadcast(deliveries), ["source_file", "arrived_at"], "left_semi") \
             .dropDuplicates(["source_file", "arrived_at", "rec_key"])
+        if done is not None:
+            rows = rows.join(done.select("source_file", "rec_key"), ["source_file", "rec_key"], "left_anti")
+        rows = rows.persist()
         records = core.clean_records(rows, keep_cols=["corpus", "arrived_at"])
         delta = records.groupBy(*KEY).agg(F.sum("occurrences").alias("c12"), F.count(F.lit(1)).alias("n_records"),
                                           F.max("arrived_at").alias("last_merged"))
@@ -218,10 +226,11 @@ def upsert_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
                               (F.coalesce("p.c12", F.lit(0)) + F.coalesce("d.c12", F.lit(0))).alias("c12"),
                               (F.coalesce("p.n_records", F.lit(0)) + F.coalesce("d.n_records", F.lit(0))).alias(
                                   "n_records"),
-                              F.coalesce("d.last_merged", "p.last_merged").alias("last_merged"))
+                              F.greatest("d.last_merged", "p.last_merged").alias("last_merged"))
         merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
-        deliveries.select("source_file", "arrived_at").write.mode("overwrite").parquet(
+        rows.select("source_file", "arrived_at", "rec_key").write.mode("overwrite").parquet(
             f"{files_dir}/batch_id={batch_id}")
+        rows.unpersist()
         deliveries.unpersist()
 
     q = _trigger(line_stream(spark, tables_dir).writeStream.foreachBatch(merge)

@@ -23,6 +23,8 @@ PRIOR = 100
 # Telling words lie far above anything in clean text, so the limit on suspicion is a multiple of a lower quantile,
 # which one odd document in a small sample does not move.
 SUSPICION_QUANTILE, MARGIN = 0.99, 2.0
+# A quantile of few documents is uncertain, so clean text may exceed it slightly.
+ALLOWANCE = 1.05
 START, END, AGAIN = "\x02", "\x03", "\x04"
 # Scored words each Python worker remembers.
 REMEMBERED = 300_000
@@ -206,7 +208,7 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, quantile:
     typical = measured.agg(F.try_divide(F.sum("s.surprisal"), F.sum("s.symbols"))).first()[0] or 0.0
     # A short text says little about itself, so it counts as if it began with typical text.
     perplexity = F.exp(F.least(F.lit(700.0), (F.col("s.surprisal") + PRIOR * typical) / (F.col("s.symbols") + PRIOR)))
-    bounds = [F.percentile(perplexity, F.lit(quantile)).alias("most_perplexity"),
+    bounds = [(ALLOWANCE * F.percentile(perplexity, F.lit(quantile))).alias("most_perplexity"),
               (MARGIN * F.percentile("s.suspicion", F.lit(SUSPICION_QUANTILE))).alias("most_suspicion")]
     common = measured.agg(*bounds).first()
     # One row per language with at least 100 measured documents: at most sample / 100 rows.

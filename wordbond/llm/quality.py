@@ -6,6 +6,8 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,17 +126,17 @@ class Speller:
         return total
 
 
-def spellers(model: DataFrame, order: int = ORDER) -> dict[str, Speller]:
-    """The models as lookup tables.  Their size is bounded by the labelled sample they were fitted on."""
-    rows = model.toPandas()
+def spellers(model: pa.Table, order: int = ORDER) -> dict[str, Speller]:
+    """The models as lookup tables."""
     out = {}
-    for kind, part in rows.groupby("kind"):
-        seen, left = part.dropna(subset=["logp"]), part.dropna(subset=["backoff"])
-        out[kind] = Speller(dict(zip(seen["gram"], seen["logp"])), dict(zip(left["gram"], left["backoff"])), order)
+    for kind in model["kind"].unique().to_pylist():
+        part = model.filter(pc.equal(model["kind"], kind))
+        tables = [part.filter(pc.is_valid(part[c])).select(["gram", c]) for c in ("logp", "backoff")]
+        out[kind] = Speller(*[dict(zip(t[0].to_pylist(), t[1].to_pylist())) for t in tables], order)
     return out
 
 
-def scorer(docs: DataFrame, models: dict[str, Speller]):
+def scorer(spark: SparkSession, model: pa.Table):
     """A column function from text to (surprisal, symbols, suspicion).
 
     Surprisal is the negative log probability of the text's words under the
@@ -142,11 +144,12 @@ def scorer(docs: DataFrame, models: dict[str, Speller]):
     words, of the rejected text's model against the trusted one: one telling
     word is enough, however long the document.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({k: (m.logp, m.backoff, m.order) for k, m in models.items()})
+    # Bounded by the labelled sample; only the executors build lookup tables from it.
+    shared = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        empty = ({}, {}, ORDER)
-        trusted, rejected = (Speller(*shared.value.get(k, empty)) for k in ("trusted", "rejected"))
+        models = spellers(shared.value)
+        trusted, rejected = (models.get(k, Speller({}, {})) for k in ("trusted", "rejected"))
         known: dict[str, tuple[float, float]] = {}
         for texts in batches:
             rows = []
@@ -199,10 +202,10 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, quantile:
             F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select(
             "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"), "kind",
             measure.alias("measure")), "sample")
-    models = spellers(fit(texts.where("not measure"), work))
-    score = scorer(docs, models)
+    model = fit(texts.where("not measure"), work).toArrow()
+    score = scorer(docs.sparkSession, model)
     measured = work.write(texts.where("measure").select("language", score("text").alias("s")), "measured")
-    if len(models) < 2:
+    if len(model["kind"].unique()) < 2:
         return docs.select(F.struct("*").alias("document"), F.lit(None).cast("double").alias("perplexity"),
                            F.lit(None).cast("double").alias("suspicion"), F.lit(True).alias("kept"))
     typical = measured.agg(F.try_divide(F.sum("s.surprisal"), F.sum("s.symbols"))).first()[0] or 0.0

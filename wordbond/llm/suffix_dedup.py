@@ -1,4 +1,19 @@
-"""Substring dedup over bytes: cut strings of 50 bytes that an earlier document already holds."""
+"""Substring dedup over bytes: cut strings of 50 bytes that an earlier document already holds.
+
+Suffixes are sorted in buckets, with a difference cover.  The cover is a set of
+residues whose differences give every residue, so for any two places in two
+texts there is a small shift that puts both on the cover.  Equal strings of
+``LENGTH`` bytes therefore share a piece that starts on the cover, and it is
+enough to sort the suffixes there:
+
+1. The pieces at covered places are sorted, one bucket of names at a time, to
+   find those that several documents hold.
+2. Where a piece is shared, its surroundings are ranked.  Documents that tie on
+   all the strings around a piece are settled together, however long the tie.
+3. Only where one piece has different surroundings are the single strings sorted.
+
+Only equality matters here, so suffixes are ordered by hashed names.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +24,150 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordbond.llm.hashes import byte_hashes
-from wordbond.llm.repeats import covered, repeated_starts
+from wordbond.llm.hashes import STEP, mixed
+from wordbond.llm.repeats import covered, signed
 from wordbond.session import WorkFolder
 from wordbond.sources.tables import documents
 
-LENGTH, GRAM = 50, 16
+LENGTH = 50
+# Every residue modulo PERIOD is a difference of two members of COVER.
+PERIOD, COVER = 21, np.array([3, 6, 7, 12, 14])
+# A string of LENGTH bytes holds this many bytes after any of its first PERIOD places.
+PIECE = LENGTH - PERIOD + 1
+# Bytes of text in a block, and blocks of text whose names fill a bucket.
+BLOCK, BUCKET = 8_000_000, 8
+
+
+class Texts:
+    """Several texts side by side, addressed as words of eight bytes at any place."""
+
+    def __init__(self, texts: pd.Series):
+        parts = [t.encode() for t in texts]
+        self.sizes = np.array([len(p) for p in parts], dtype=np.int64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        data = b"".join(parts) + bytes(8)
+        self.words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the ``size`` bytes from each place on."""
+        value = np.zeros(len(at), dtype=np.uint64)
+        for offset in [*range(0, size - 8, 8), size - 8]:
+            value = mixed(value * STEP + self.words[at + offset])
+        return value
+
+    def samples(self) -> tuple[np.ndarray, np.ndarray]:
+        """(text, place in it) of every covered place that a piece follows, in texts of at least LENGTH bytes."""
+        places = np.where(self.sizes >= LENGTH, self.sizes - PIECE + 1, 0)
+        counts = len(COVER) * (places // PERIOD) + np.searchsorted(COVER, places % PERIOD)
+        text = np.repeat(np.arange(len(counts)), counts)
+        turn = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+        return text, PERIOD * (turn // len(COVER)) + COVER[turn % len(COVER)]
+
+
+def piece_names(texts: Texts, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Names of the pieces at covered places; the lowest bit is left free."""
+    return texts.hashes(texts.first[text] + place, PIECE) & ~np.uint64(1)
+
+
+def shared_pieces(rows: DataFrame, buckets: int) -> DataFrame:
+    """(block, names): pieces of each block of texts that several documents hold.
+
+    A block sends each name once, marked if several of its documents have it, so
+    a very common piece costs its bucket one entry per block.
+    """
+    def names(block: pd.DataFrame) -> pd.DataFrame:
+        texts = Texts(block["text"])
+        text, place = samples = texts.samples()
+        found = piece_names(texts, *samples)
+        order = np.argsort(found, kind="stable")
+        found, owner = found[order], block["doc_id"].to_numpy()[text[order]]
+        first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else order
+        if len(first):
+            several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
+            found = found[first] | several.astype(np.uint64)
+        # Sorted names fall into buckets of equal ranges.
+        edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
+        parts = np.split(found, np.searchsorted(found, edges))
+        return pd.DataFrame([(i, block["block"].iloc[0], p.tobytes()) for i, p in enumerate(parts) if len(p)],
+                            columns=["bucket", "block", "names"])
+
+    def shared(bucket: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(p, dtype=np.uint64) for p in bucket["names"]]
+        ranked = np.sort(np.concatenate(parts))
+        plain = ranked & ~np.uint64(1)
+        repeated = np.unique(np.concatenate([plain[1:][plain[1:] == plain[:-1]], plain[plain != ranked]]))
+        kept = [np.intersect1d(p & ~np.uint64(1), repeated, assume_unique=True).tobytes() for p in parts]
+        return pd.DataFrame({"block": bucket["block"], "names": kept})
+
+    sent = rows.groupBy("block").applyInPandas(names, "bucket int, block long, names binary")
+    return sent.groupBy("bucket").applyInPandas(shared, "block long, names binary").where("length(names) > 0")
+
+
+def surroundings(block: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
+    """For each shared piece: its name, a hash of all strings that hold it, and where these start."""
+    texts = Texts(block["text"])
+    text, place = texts.samples()
+    names = piece_names(texts, text, place)
+    wanted = np.concatenate([np.frombuffer(n, dtype=np.uint64) for n in hits["names"]] or [names[:0]])
+    on = np.isin(names, wanted)
+    text, place, names = text[on], place[on], names[on]
+    low = np.maximum(0, place - PERIOD + 1)
+    high = np.minimum(texts.sizes[text], place + LENGTH)
+    first = texts.first[text]
+    # The first LENGTH bytes and the last 24 hold everything between low and high.
+    content = texts.hashes(first + low, LENGTH) * STEP + texts.hashes(first + high - 24, 24)
+    return pd.DataFrame({"doc_id": block["doc_id"].to_numpy()[text], "piece": signed(names),
+                         "content": signed(mixed(content + (high - low).astype(np.uint64))),
+                         "start": low, "n": high - low - LENGTH + 1})
+
+
+def single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hash of every string that starts in the runs of each text."""
+    for batch in batches:
+        texts = Texts(batch["text"])
+        for i, (doc_id, runs) in enumerate(zip(batch["doc_id"], batch["runs"])):
+            starts = np.flatnonzero(covered(runs, int(texts.sizes[i]) - LENGTH + 1, 1))
+            yield pd.DataFrame({"doc_id": doc_id, "string": signed(texts.hashes(texts.first[i] + starts, LENGTH)),
+                                "start": starts})
+
+
+def repeated_strings(docs: DataFrame, work: WorkFolder) -> DataFrame:
+    """(doc_id, runs): where strings start that also start in a document with a smaller id.
+
+    ``docs`` has doc_id (long, not null) and text.  ``runs`` lists
+    (first start, number of consecutive starts); documents without any are left out.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(least, size // BLOCK)
+    rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    hits = work.write(shared_pieces(rows, max(least, blocks // BUCKET)), "hits")
+    found = work.write(rows.groupBy("block").cogroup(hits.groupBy("block")).applyInPandas(
+        surroundings, "doc_id long, piece long, content long, start int, n int"), "found")
+    work.drop("hits")
+    owners = work.write(found.groupBy("piece", "content").agg(F.min("doc_id").alias("owner")), "owners")
+    varied = work.write(owners.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+                        .select("piece", F.lit(True).alias("varied")), "varied")
+    ranked = work.write(owners.join(varied, "piece", "left"), "ranked")
+    # Ties are settled by their first document, which alone may repeat strings with other surroundings.
+    placed = work.write(found.join(ranked, ["piece", "content"]).where("owner < doc_id or varied").select(
+        "doc_id", "start", "n", (F.col("owner") < F.col("doc_id")).alias("settled")), "placed")
+    work.drop("found", "owners", "varied", "ranked")
+    runs = F.collect_list(F.struct("start", "n")).alias("runs")
+    open_ = placed.where("not settled").groupBy("doc_id").agg(runs)
+    strings = work.write(docs.join(open_, "doc_id").select("doc_id", "text", "runs").mapInPandas(
+        single_strings, "doc_id long, string long, start int"), "strings")
+    first = work.write(strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                       .where("owner < last").select("string", "owner"), "first")
+    single = strings.join(first, "string").where("owner < doc_id").select("doc_id", "start", F.lit(1).alias("n"))
+    out = work.write(placed.where("settled").select("doc_id", "start", "n").union(single).groupBy("doc_id").agg(runs),
+                     "runs")
+    work.drop("placed", "strings", "first")
+    return out
 
 
-def cut_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """Remove every byte in a string of ``length`` bytes that also starts in a document with a smaller id.
+def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """Remove every byte in a string of 50 bytes that also starts in a document with a smaller id.
 
     ``docs`` has doc_id and text, taken as UTF-8.  Strings never cross documents
     and are judged on the given texts, not on what is left of them.  Returns
@@ -29,14 +178,14 @@ def cut_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRAM)
     """
     work = WorkFolder(docs.sparkSession, "suffixes")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_starts(rows.where("doc_id is not null"), byte_hashes, length, gram, work)
+    runs = repeated_strings(rows.where("doc_id is not null"), work)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text, found in zip(batch["text"], batch["runs"]):
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
-                gone = covered(found, len(data), length)
+                gone = covered(found, len(data), LENGTH)
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.llm.hashes import STEP, mixed, run_hashes, running_least
@@ -86,8 +86,8 @@ def repeated_starts(docs: DataFrame, items: Items, length: int, gram: int,
                     work: WorkFolder) -> DataFrame:
     """(doc_id, runs): where passages start that also start in a document with a smaller id.
 
-    ``docs`` has doc_id (long, not null) and text.  ``runs`` lists
-    (first start, number of consecutive starts); documents without any are left out.
+    ``docs`` has doc_id (long, not null) and text.  ``runs`` is a ``run_list``;
+    documents without any are left out.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, texts in chunks(batches):
@@ -137,18 +137,22 @@ def repeated_starts(docs: DataFrame, items: Items, length: int, gram: int,
     first = work.write(passages.groupBy("passage").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                        .where("owner < last").select("passage", "owner"), "first")
     single = passages.join(first, "passage").where("owner < doc_id").select("doc_id", "start", F.lit(1).alias("n"))
-    runs = work.write(equal.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")),
-                      "runs")
+    runs = work.write(equal.union(single).groupBy("doc_id").agg(run_list()), "runs")
     work.drop("passages", "first", "equal")
     return runs
 
 
+def run_list() -> Column:
+    """Runs as a list ``runs`` of numbers, which reach Python as one array: first start * 2^32 + consecutive starts."""
+    return F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("n")).alias("runs")
+
+
 def covered(runs: np.ndarray | None, size: int, length: int) -> np.ndarray:
-    """Which of ``size`` items lie in a passage that starts in one of the runs (start, n)."""
+    """Which of ``size`` items lie in a passage that starts in one of the runs of a ``run_list``."""
     change = np.zeros(size + 1, dtype=np.int64)
     if runs is not None and len(runs):
-        start = np.array([r["start"] for r in runs])
-        stop = np.minimum(size, start + np.array([r["n"] for r in runs]) + length - 1)
+        start = runs >> 32
+        stop = np.minimum(size, start + (runs & 0xFFFFFFFF) + length - 1)
         np.add.at(change, start[start < size], 1)
         np.add.at(change, stop[start < size], -1)
     return np.cumsum(change[:-1]) > 0

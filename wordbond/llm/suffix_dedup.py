@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm.hashes import STEP, mixed
-from wordbond.llm.repeats import covered, signed
+from wordbond.llm.repeats import covered, run_list, signed
 from wordbond.session import WorkFolder
 from wordbond.sources.tables import documents
 
@@ -123,19 +123,19 @@ def surroundings(block: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
 
 def single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The hash of every string that starts in the runs of each text."""
-    for batch in batches:
+    for batch in filter(len, batches):
         texts = Texts(batch["text"])
-        for i, (doc_id, runs) in enumerate(zip(batch["doc_id"], batch["runs"])):
-            starts = np.flatnonzero(covered(runs, int(texts.sizes[i]) - LENGTH + 1, 1))
-            yield pd.DataFrame({"doc_id": doc_id, "string": signed(texts.hashes(texts.first[i] + starts, LENGTH)),
-                                "start": starts})
+        starts = [np.flatnonzero(covered(runs, size - LENGTH + 1, 1)) for runs, size in zip(batch["runs"], texts.sizes)]
+        text, place = np.repeat(np.arange(len(starts)), [len(s) for s in starts]), np.concatenate(starts)
+        yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[text],
+                            "string": signed(texts.hashes(texts.first[text] + place, LENGTH)), "start": place})
 
 
 def repeated_strings(docs: DataFrame, work: WorkFolder) -> DataFrame:
     """(doc_id, runs): where strings start that also start in a document with a smaller id.
 
-    ``docs`` has doc_id (long, not null) and text.  ``runs`` lists
-    (first start, number of consecutive starts); documents without any are left out.
+    ``docs`` has doc_id (long, not null) and text.  ``runs`` is a ``run_list``;
+    documents without any are left out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -146,21 +146,20 @@ def repeated_strings(docs: DataFrame, work: WorkFolder) -> DataFrame:
         surroundings, "doc_id long, piece long, content long, start int, n int"), "found")
     work.drop("hits")
     owners = work.write(found.groupBy("piece", "content").agg(F.min("doc_id").alias("owner")), "owners")
-    varied = work.write(owners.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-                        .select("piece", F.lit(True).alias("varied")), "varied")
+    varied = work.write(owners.groupBy("piece").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+                        .where("low < high").select("piece", F.lit(True).alias("varied")), "varied")
     ranked = work.write(owners.join(varied, "piece", "left"), "ranked")
     # Ties are settled by their first document, which alone may repeat strings with other surroundings.
     placed = work.write(found.join(ranked, ["piece", "content"]).where("owner < doc_id or varied").select(
         "doc_id", "start", "n", (F.col("owner") < F.col("doc_id")).alias("settled")), "placed")
     work.drop("found", "owners", "varied", "ranked")
-    runs = F.collect_list(F.struct("start", "n")).alias("runs")
-    open_ = placed.where("not settled").groupBy("doc_id").agg(runs)
+    open_ = placed.where("not settled").groupBy("doc_id").agg(run_list())
     strings = work.write(docs.join(open_, "doc_id").select("doc_id", "text", "runs").mapInPandas(
         single_strings, "doc_id long, string long, start int"), "strings")
     first = work.write(strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                        .where("owner < last").select("string", "owner"), "first")
     single = strings.join(first, "string").where("owner < doc_id").select("doc_id", "start", F.lit(1).alias("n"))
-    out = work.write(placed.where("settled").select("doc_id", "start", "n").union(single).groupBy("doc_id").agg(runs),
+    out = work.write(placed.where("settled").select("doc_id", "start", "n").union(single).groupBy("doc_id").agg(run_list()),
                      "runs")
     work.drop("placed", "strings", "first")
     return out

@@ -168,9 +168,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = (pairs.join(closest, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
     more = work.write(confirmed(apart, texts), "more_links")
-    components = connected(links.union(more), work, "components")
-    found = first.select("content", F.col("r.doc_id").alias("id")).join(components, "id", "left").select(
-        "content", F.coalesce("component", "id").alias("component_id"))
+    # Whole groups are linked from here on, each under its smallest id.
+    between = more.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+    joined = connected(between, work, "joined").select(F.col("id").alias("group"), F.col("component").alias("joined"))
+    found = first.select("content", F.col("r.doc_id").alias("id")).join(groups, "id", "left").select(
+        "content", F.coalesce("component", "id").alias("group")).join(joined, "group", "left").select(
+        "content", F.coalesce("joined", "group").alias("component_id"))
     # A crowded content is split by the join's skew handling once it is a written table.
     found = work.write(found, "found")
     out = sets.drop("signature").join(found, "content", "left").withColumn(

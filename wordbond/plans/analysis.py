@@ -121,11 +121,17 @@ def once_per_record_lines(lines: DataFrame) -> DataFrame:
     return first.select("source_file", "rec_key", "r.value", "r.corpus", "r.arrived_at")
 
 
-def once_per_record_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The default run with every shard record counted once, however often it was delivered."""
-    run = parse_run_args(DEFAULT_ARGS)
+def once_per_record_collocations(spark: SparkSession, tables_dir: str, min_pmi: str = DEFAULT_ARGS[0],
+                                 rel_min_pmi: str = DEFAULT_ARGS[1], lang: str = DEFAULT_ARGS[2],
+                                 stop_flag: str = DEFAULT_ARGS[3]) -> DataFrame:
+    """A run's collocations with every shard record counted once, however often it was delivered.
+
+    Takes the four arguments of a run and checks them before any data is read.
+    """
+    run = parse_run_args((min_pmi, rel_min_pmi, lang, stop_flag))
     lines = once_per_record_lines(core.corpus_lines(spark, tables_dir, run.lang))
-    return default_run_tables(spark, tables_dir, lines=lines)[3]
+    records = core.run_records(spark, tables_dir, run.lang, run.remove_stop_words, lines=lines)
+    return core.collocations(records, run.min_pmi, run.rel_min_pmi)
 
 
 def judged_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,8 +155,12 @@ def judged_pair_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = parse_run_args(DEFAULT_ARGS)
     result = core.collocations(both_corpora_english_stop_records(spark, tables_dir), run.min_pmi, run.rel_min_pmi,
                                by=["corpus"])
-    examples = judged_examples(spark, tables_dir)
-    predicted = result.select("corpus", "decade", "w1", "w2", F.lit(True).alias("predicted"))
+    return agreement(judged_examples(spark, tables_dir), result)
+
+
+def agreement(examples: DataFrame, collocations: DataFrame) -> DataFrame:
+    """Per corpus: how ``collocations`` (corpus, decade, w1, w2; each once) agree with the labels of ``examples``."""
+    predicted = collocations.select("corpus", "decade", "w1", "w2", F.lit(True).alias("predicted"))
     j = examples.join(predicted, ["corpus", "decade", "w1", "w2"], "left").withColumn(
         "predicted", F.coalesce("predicted", F.lit(False)))
     agg = j.groupBy("corpus").agg(

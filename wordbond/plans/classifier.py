@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from wordbond.operators import counts as C
 from wordbond.operators import scoring as S
-from wordbond.operators.joins import checked_broadcast, keep, lookup_join
+from wordbond.operators.joins import checked_broadcast, keep, lookup_join, materialize
 from wordbond.plans import core
-from wordbond.plans.analysis import both_corpora_english_stop_records, judged_examples
+from wordbond.plans.analysis import agreement, both_corpora_english_stop_records, judged_examples
 
 FEATURES = ["log_c12", "log_c1", "log_c2", "pmi", "npmi", "rel_pmi"]
 BY = ["corpus"]
+KEY = [*BY, "decade", "w1", "w2"]
+# Parts of the judged pairs that are held out in turn.
+FOLDS = 5
 
 
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +66,34 @@ def apply_classifier(model, pairs: DataFrame) -> DataFrame:
 def learn_collocation_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every scored pair as collocation or not with a classifier trained on judged pairs."""
     pairs = keep(pair_features(spark, tables_dir))
-    examples = pairs.join(checked_broadcast(judged_examples(spark, tables_dir)), [*BY, "decade", "w1", "w2"])
+    examples = pairs.join(checked_broadcast(judged_examples(spark, tables_dir)), KEY)
     model = fit_classifier(examples)
     return apply_classifier(model, pairs)
+
+
+def held_out_labels(examples: DataFrame) -> DataFrame:
+    """Label each of ``examples`` (KEY, FEATURES, label) with a classifier that never saw its pair.
+
+    Pairs are dealt to ``FOLDS`` parts by corpus and words, so all decades of a
+    pair are held out together; each part is labelled by a fit on the others.
+    """
+    dealt = examples.withColumn("_fold", F.pmod(F.xxhash64(*BY, "w1", "w2"), F.lit(FOLDS)))
+    out = dealt.select(*KEY, F.lit(False).alias("is_collocation")).where(F.lit(False))
+    for fold in range(FOLDS):
+        others = dealt.where(F.col("_fold") != fold)
+        if not others.isEmpty():
+            own = apply_classifier(fit_classifier(others), dealt.where(F.col("_fold") == fold))
+            out = out.union(own.select(*KEY, "is_collocation"))
+    return out
+
+
+def learn_collocation_classifier_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall per corpus of the classifier on judged pairs that it was not fitted on.
+
+    Judged pairs without a score count as labelled negative.
+    """
+    judged = materialize(judged_examples(spark, tables_dir), "judged")
+    examples = materialize(pair_features(spark, tables_dir).join(checked_broadcast(judged), KEY), "judged-features")
+    found = agreement(judged, held_out_labels(examples).where("is_collocation"))
+    return found.select("corpus", F.col("judged").alias("examples"), (F.col("tp") + F.col("fn")).alias("positives"),
+                        "tp", "fp", "fn", "tn", "precision", "recall")

@@ -18,7 +18,12 @@ from wordbond.plans.analysis import (
     ONCE_PER_RECORD_COLLOCATIONS_SQL,
     THRESHOLD_SWEEP_SQL,
 )
-from wordbond.plans.runs import COLLOCATION_RUN_SQL, INITIAL_COUNT_JOB_SQL, VALIDATE_RUN_REQUESTS_SQL
+from wordbond.plans.runs import (
+    COLLOCATION_RUN_QUARANTINE_SQL,
+    COLLOCATION_RUN_SQL,
+    INITIAL_COUNT_JOB_SQL,
+    VALIDATE_RUN_REQUESTS_SQL,
+)
 from wordbond.plans.scoring import (
     COLLOCATIONS_BOTH_CORPORA_SQL,
     CORPUS_PMI_COLLOCATIONS_SQL,
@@ -36,6 +41,7 @@ from wordbond.plans.scoring import (
     WORD_INDEX_SQL,
 )
 from wordbond.plans.texts import DOCUMENT_BIGRAM_RECORDS_SQL, DOCUMENT_COLLOCATIONS_SQL, PAGE_COLLOCATIONS_SQL
+from wordbond.plans.usage import WORD_USAGE_SHIFT_SQL
 
 ORACLES = {
     "clean_pair_records": CLEAN_PAIR_RECORDS_SQL,
@@ -72,4 +78,6 @@ ORACLES = {
     "word_index": WORD_INDEX_SQL,
     "judged_pair_evaluation": JUDGED_PAIR_EVALUATION_SQL,
     "late_arrival_impact": LATE_ARRIVAL_IMPACT_SQL,
+    "collocation_run_quarantine": COLLOCATION_RUN_QUARANTINE_SQL,
+    "word_usage_shift": WORD_USAGE_SHIFT_SQL,
 }

@@ -21,6 +21,7 @@ from wordbond.operators import scoring as S
 from wordbond.operators.joins import checked_broadcast, keep, materialize, spread
 from wordbond.operators.ordering import number_rows
 from wordbond.plans import core
+from wordbond.plans.corpus import QUARANTINE_MALFORMED_LINES_SQL
 from wordbond.plans.sql_text import DEFAULT_RUN as _DEFAULT_RUN_SQL
 from wordbond.plans.sql_text import clean_records as _clean_records_sql
 from wordbond.session import make_folder, new_work_dir
@@ -132,6 +133,22 @@ def run_stages(spark: SparkSession, records: DataFrame, run: RunArgs, out_dir: s
     return result
 
 
+def set_aside(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the malformed ``lines`` of a run, with the first rule each breaks, as ``<out_dir>/quarantine``."""
+    path = f"{out_dir}/quarantine"
+    bad = R.malformed(R.parse_lines(lines)).select("source_file", "rec_key", "arrived_at", "value", "reason")
+    bad.write.parquet(path)
+    return lines.sparkSession.read.schema(bad.schema).parquet(path)
+
+
+def collocation_run_quarantine(spark: SparkSession, tables_dir: str, min_pmi: str = DEFAULT_ARGS[0],
+                               rel_min_pmi: str = DEFAULT_ARGS[1], lang: str = DEFAULT_ARGS[2],
+                               stop_flag: str = DEFAULT_ARGS[3], out_dir: str | None = None) -> DataFrame:
+    """The malformed lines that ``collocation_run`` sets aside for the same arguments, without the run itself."""
+    run = parse_run_args((min_pmi, rel_min_pmi, lang, stop_flag))
+    return set_aside(core.corpus_lines(spark, tables_dir, run.lang), out_dir or new_work_dir(spark, f"run-{run.lang}"))
+
+
 def collocation_run(spark: SparkSession, tables_dir: str, min_pmi: str = DEFAULT_ARGS[0],
                     rel_min_pmi: str = DEFAULT_ARGS[1], lang: str = DEFAULT_ARGS[2],
                     stop_flag: str = DEFAULT_ARGS[3], out_dir: str | None = None) -> DataFrame:
@@ -145,7 +162,7 @@ def collocation_run(spark: SparkSession, tables_dir: str, min_pmi: str = DEFAULT
     run = parse_run_args((min_pmi, rel_min_pmi, lang, stop_flag))
     out_dir = out_dir or new_work_dir(spark, f"run-{run.lang}")
     lines = core.corpus_lines(spark, tables_dir, run.lang)
-    R.malformed(R.parse_lines(lines)).drop("ngram", "year", "occurrences").write.parquet(f"{out_dir}/quarantine")
+    set_aside(lines, out_dir)
     return run_stages(spark, _records(spark, tables_dir, run, lines), run, out_dir)
 
 
@@ -247,6 +264,8 @@ SELECT request_id, reason IS NULL AS valid, reason,
        CASE WHEN reason IS NULL THEN args[3] END AS lang,
        CASE WHEN reason IS NULL THEN args[4] = '0' END AS remove_stop_words
 FROM r"""
+COLLOCATION_RUN_QUARANTINE_SQL = f"""
+SELECT source_file, rec_key, arrived_at, value, reason FROM ({QUARANTINE_MALFORMED_LINES_SQL}) WHERE corpus = 'eng'"""
 COLLOCATION_RUN_SQL = _DEFAULT_RUN_SQL + """
 SELECT decade, w1, w2, pmi, rel_pmi, row_number() OVER (ORDER BY decade, round(pmi, 6), w1, w2) AS position
 FROM result"""

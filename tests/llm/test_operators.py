@@ -100,6 +100,20 @@ def test_near_duplicates_match_all_pairs(docs, odd, nothing, rows):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_original_links_hundreds_of_copies(spark):
+    """Copies that are edited on their own resemble the original alone."""
+    rng = random.Random(4)
+    base = [f"word{i}" for i in range(200)]
+    texts = [" ".join(base)]
+    for i in range(600):  # made-up edits, each of which changes five shingles
+        edited = list(base)
+        for place in rng.sample(range(5, 195, 5), 5):
+            edited[place] = f"edit{i}x{place}"
+        texts.append(" ".join(edited))
+    table = spark.createDataFrame([((i * 7919) % 100_003, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert near_dedup.near_duplicates(table).where("kept").count() == 1
+
+
 def test_shards_have_equal_rows_and_keep_columns(docs, odd, nothing, rows):
     for table, n in ((docs, len(rows)), (odd, len(rows) + 5)):
         dealt = sharding.interleave(table, shards=4)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wordbond.llm.components import connected
+from wordbond.llm.crowds import crowd_links
 from wordbond.llm.hashes import mixed, run_hashes, word_hashes
 from wordbond.session import WorkFolder
 from wordbond.sources.tables import documents
@@ -22,7 +23,7 @@ SIMILARITY = 75
 # threshold share three values in one of 20 orders with probability 0.99998.
 ORDERS, DEPTH, SHARED = 20, 8, 3
 VALUES = ORDERS * SHARED
-# Rows after a document in an order that become its candidates.
+# Rows after a document in an order that become its first candidates; larger regions are compared whole afterwards.
 REACH = 3
 SEEDS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -133,13 +134,26 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInPandas(check, "a long, b long"))
 
 
+def crowded(signatures: DataFrame) -> DataFrame:
+    """(region, id, size) of the documents in regions that hold more than a document and its ``REACH`` neighbours.
+
+    A region is an order and the values that its documents share there.
+    """
+    turns = F.sequence(F.lit(0), F.lit(ORDERS - 1))
+    shared = F.transform(turns, lambda i: F.xxhash64(i, F.substring("signature", i * (4 * SHARED) + 1, F.lit(4 * SHARED))))
+    members = signatures.select(F.explode(shared).alias("region"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    large = members.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > REACH + 1)
+    return members.join(large.select("region"), "region")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) that share at least 75% of their five-word shingles.
 
     Equal shingle sets are one case, represented by its smallest doc_id; the
     forest proposes pairs of representatives.  First each one is compared with
     the smaller id it meets in most orders; then only the pairs that still
-    lead from one group to another.
+    lead from one group to another.  Last, regions with more documents than
+    neighbours reach compare all pairs that are not yet in one group.
 
     Returns doc_id, text_hash, n_shingles, component_id (the smallest doc_id that
     links lead to) and kept (whether it is this document).  Null and blank texts
@@ -152,7 +166,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signed, "doc_id long, text_hash long, n_shingles long, content binary, signature binary"), "sets")
     named = sets.where("content is not null and doc_id is not null")
     first = work.write(named.groupBy("content").agg(
-        F.min_by(F.struct("doc_id", "text_hash", "signature"), "doc_id").alias("r")), "first")
+        F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "signature"), "doc_id").alias("r")), "first")
     pairs = candidates(first.select("r.*"), work)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
         first.select("r.doc_id", "r.text_hash"), "doc_id")
@@ -173,8 +187,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
     joined = connected(between, work, "joined").select(F.col("id").alias("group"), F.col("component").alias("joined"))
     found = first.select("content", F.col("r.doc_id").alias("id")).join(groups, "id", "left").select(
-        "content", F.coalesce("component", "id").alias("group")).join(joined, "group", "left").select(
-        "content", F.coalesce("joined", "group").alias("component_id"))
+        "content", "id", F.coalesce("component", "id").alias("group")).join(joined, "group", "left").select(
+        "content", "id", F.coalesce("joined", "group").alias("group"))
+    found = work.write(found, "grouped")
+    members = work.write(crowded(first.select("r.*")).join(found.select("id", "group"), "id"), "members")
+    links = crowd_links(members, texts.withColumnRenamed("doc_id", "id"), shingles, SIMILARITY, work)
+    whole = connected(links, work, "whole").select(F.col("id").alias("group"), "component")
+    found = found.join(whole, "group", "left").select("content", F.coalesce("component", "group").alias("component_id"))
     # A crowded content is split by the join's skew handling once it is a written table.
     found = work.write(found, "found")
     out = sets.drop("signature").join(found, "content", "left").withColumn(

@@ -197,6 +197,19 @@ def test_lines(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_similar_lines_meet_without_the_smallest_of_their_band(spark):
+    """Invented template lines whose variants resemble only their own partner."""
+    rng = random.Random(6)
+    lines = []
+    for _ in range(300):
+        own = "".join(rng.choice("abcdefghij") for _ in range(35))
+        line = "all rights reserved; this page may be copied freely under the terms of the licence " + own
+        lines += [line, line[:-4] + "wxyz"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.drop_repeated_lines(table).where("n_removed = 1").collect()}
+    assert removed == set(range(1, 600, 2))
+
+
 def test_neighbours_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8)).round(3)

@@ -41,10 +41,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, also those without an id."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    leaks = WorkFolder(spark, "leaks").write(find_items(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # Names every row by its id and text, since ids may be null.
+    name = F.xxhash64("doc_id", "text")
+    found = find_items(docs.select(name.alias("doc_id"), "text"), benchmark)
+    leaks = WorkFolder(spark, "leaks").write(found.select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, name == F.col("leak"), "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wordbond.llm import (decontamination, line_dedup, mixing, near_dedup, passage_dedup, quality, sharding,
                           suffix_dedup, suffix_tree, vector_search)
 from wordbond.session import WorkFolder
@@ -224,3 +225,11 @@ def test_neighbours_match_all_pairs(spark):
     got = {(r.query_id, r.vec_id) for r in found}
     assert len(got) == 40 and len(got & expected) >= 36
     assert vector_search.neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_leaked_text_without_an_id_is_dropped(spark, scratch):
+    item = "an invented benchmark question that is long enough to be recognised wherever it is copied to, word for word"
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"x {item} y"), (None, "clean"), (1, item), (2, None)], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_text(spark, docs, scratch)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (2, None)}

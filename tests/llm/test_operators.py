@@ -227,6 +227,13 @@ def test_neighbours_match_all_pairs(spark):
     assert vector_search.neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_equally_near_vectors_go_by_id():
+    rows = np.outer(np.r_[np.arange(1, 40), 1], [0.3, 0.4, 0.5])
+    rows[3] = [1, 0, 0]
+    _, found, _ = vector_search.best_pairs(rows[:1], rows, 6)
+    assert found.tolist() == [0, 1, 2, 4, 5, 6]
+
+
 def test_leaked_text_without_an_id_is_dropped(spark, scratch):
     item = "an invented benchmark question that is long enough to be recognised wherever it is copied to, word for word"
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")

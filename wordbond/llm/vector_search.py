@@ -24,6 +24,8 @@ PROBES = 200
 RECALL = 0.97
 # Vectors and queries of one leaf that one task compares.
 BLOCK = 20_000
+# Cosines that agree to so many digits are equal; the rest is rounding.
+DIGITS = 12
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -94,16 +96,19 @@ def exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def best_pairs(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, row, cosine) of the ``k`` nearest rows of each query."""
+    """(query, row, cosine) of the ``k`` nearest rows of each query; of equally near ones, the first."""
     if not len(queries) or not len(rows):
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     k, directions, found = min(k, len(rows)), unit(rows), []
     for first in range(0, len(queries), 1000):
-        near = unit(queries[first:first + 1000]) @ directions.T
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
-    row = np.concatenate(found).ravel()
+        near = (unit(queries[first:first + 1000]) @ directions.T).round(DIGITS)
+        least = np.partition(near, len(rows) - k, axis=1)[:, len(rows) - k, None]
+        above, equal = near > least, near == least
+        room = k - above.sum(axis=1, keepdims=True)
+        found.append(np.nonzero(above | (equal & (np.cumsum(equal, axis=1, dtype=np.int32) <= room)))[1])
+    row = np.concatenate(found)
     query = np.repeat(np.arange(len(queries)), k)
-    return query, row, exact_scores(queries[query], rows[row])
+    return query, row, exact_scores(queries[query], rows[row]).round(DIGITS)
 
 
 def neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall: float = RECALL) -> DataFrame:
@@ -195,6 +200,7 @@ def neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall: float =
     def search(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(found) or not len(wanted):
             return pd.DataFrame({"v": [], "ids": [], "score": []})
+        found = found.iloc[np.argsort([ids[0] for ids in found["ids"]])]
         q, r, score = best_pairs(np.stack(wanted["v"]), np.stack(found["v"]), k + 1)
         return pd.DataFrame({"v": wanted["v"].to_numpy()[q], "ids": found["ids"].to_numpy()[r], "score": score})
 

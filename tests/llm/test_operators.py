@@ -189,6 +189,17 @@ def test_suffix_tree_scores(docs, odd, nothing, rows):
     assert suffix_tree.score_texts(nothing).count() == 0
 
 
+def test_suffix_tree_keeps_rare_and_long_contexts(spark):
+    """What follows depends on three words, each far below a ten-thousandth of all tokens."""
+    rare = [f"{a} mid dle {b}" for a, b in (("ka", "lo"), ("ke", "lu"))] * 40
+    rng = random.Random(7)
+    texts = rare + [" ".join(f"w{rng.randrange(5000)}" for _ in range(8000)) for _ in range(100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_texts(table).where("doc_id < 80").collect()}
+    # Only the first word is open: everything after it is nearly certain.
+    assert all(-6.5 < score for score in scores.values())
+
+
 def test_lines(spark, nothing):
     line = "a fairly long invented line of text that other documents repeat with little change"
     rows = [(1, f"{line}\nown\n\n"), (2, f"{line}.\nother\n\nown"), (3, None), (4, ""), (None, line)]

@@ -24,10 +24,11 @@ from wordbond.sources.tables import documents
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before encoding, as the rank files' description states it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Most remembered pieces and token pairs per worker; beyond it, memory starts anew.
-REMEMBERED = 500_000
+# Most remembered pieces and pairs of tokens per worker; beyond it, memory starts anew.
+REMEMBERED = 300_000
 # Longer pieces are rarely repeated and not remembered.
 SHORT = 40
+NEVER = float("inf")  # the rank of pairs that are no token
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,7 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def stand_ins(pattern: str) -> dict[str, str]:
+def stand_ins(pattern: str) -> dict[int, str]:
     """Characters that the two regular-expression libraries class differently, and one of the right class for each.
 
     Their Unicode versions differ, so a letter to one may be unassigned to the other.
@@ -85,36 +86,56 @@ class Codec:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.pieces = regex.compile(self.pattern)
-        self.swapped = regex.compile("[" + "".join(map(regex.escape, self.swaps)) + "]") if self.swaps else None
-        self.stays = Memory(lambda pair: self.merge(b"".join(pair)) == list(pair))
+        self.history = Memory(self._merges)
+        self.apart = Memory(lambda pair: self.stay(*pair))
         self.known = Memory(self.encode_piece, lambda piece: len(piece) <= SHORT)
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """The definition of the encoding: join the adjacent pair of lowest rank, the first of equal ones, until none is left."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while True:
-            found = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
-            if not found:
-                return parts
-            i = min(found)[1]
+    def _merges(self, token: bytes) -> list[tuple[float, bytes, bytes]] | None:
+        """How a token is put together: before each merge, its rank and the outer parts; none if merges don't make the token.
+
+        This is the definition of the encoding: the adjacent pair of lowest rank is joined first, the first of equal ones.
+        """
+        parts, out = [token[i:i + 1] for i in range(len(token))], []
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
+                return None
+            out.append((rank, parts[0], parts[-1]))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [*out, (NEVER, token, token)]
+
+    def stay(self, left: bytes, right: bytes) -> bool:
+        """Whether two adjacent tokens stay apart: no merge across their border is ever the next one."""
+        before, after = self.history[left], self.history[right]
+        if before is None or after is None:
+            return False
+        i = j = 0
+        while True:
+            (own, _, tail), (other, head, _) = before[i], after[j]
+            across = self.ranks.get(tail + head, NEVER)
+            if across < own and across <= other and across != NEVER:
+                return False
+            if own == other == NEVER:
+                return True
+            if own <= other:
+                i += 1
+            else:
+                j += 1
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         return Prefixes(self, piece.encode()).ids()
 
     def split(self, text: str, start: int = 0) -> Iterator[tuple[int, str]]:
         """The pieces from ``start`` on, each with its place."""
-        shown = text
-        if self.swapped and not text.isascii():
-            shown = self.swapped.sub(lambda found: self.swaps[found[0]], text)
+        shown = text if text.isascii() else text.translate(self.swaps)
         for found in self.pieces.finditer(shown, start):
             yield found.start(), text[found.start():found.end()]
 
     def encode(self, text: str) -> list[int]:
-        if self.swapped and not text.isascii() and self.swapped.search(text):
-            pieces = [piece for _, piece in self.split(text)]
-        else:
+        if text.isascii() or self.swaps.keys().isdisjoint(map(ord, text)):
             pieces = self.pieces.findall(text)
+        else:
+            pieces = [piece for _, piece in self.split(text)]
         return [token for ids in map(self.known.__getitem__, pieces) for token in ids]
 
     def decode(self, ids) -> bytes:
@@ -136,15 +157,19 @@ class Prefixes:
 
     def append(self, data: bytes) -> None:
         self.data += data
-        while len(self.last) < len(self.data):
-            self.last.append(self._last(len(self.last) + 1))
-
-    def _last(self, end: int) -> bytes:
-        for start in range(max(0, end - self.codec.longest), end):
-            token = self.data[start:end]
-            if token in self.codec.ranks and self.codec.stays[(self.last[start - 1], token) if start else (token,)]:
-                return token
-        raise ValueError(f"no token for byte {self.data[end - 1]}")
+        self._extend(len(self.data))
+
+    def _extend(self, stop: int) -> None:
+        """Find the last tokens of the next prefixes, up to ``stop`` bytes."""
+        data, last, ranks, apart, longest = self.data, self.last, self.codec.ranks, self.codec.apart, self.codec.longest
+        for end in range(len(last) + 1, stop + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                token = data[start:end]
+                if token in ranks and (apart[last[start - 1], token] if start else self.codec.history[token]):
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"no token for byte {data[end - 1]}")
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of bytes ``start`` to ``end``; returns how many prefixes were encoded again."""
@@ -153,7 +178,7 @@ class Prefixes:
         del self.last[start:]
         agreed = 0  # prefixes in a row that end as they did before the edit
         while len(self.last) < len(self.data) and agreed < self.codec.longest:
-            self.last.append(self._last(len(self.last) + 1))
+            self._extend(len(self.last) + 1)
             place = len(self.last) - 1 - edge
             agreed = agreed + 1 if place >= 0 and self.last[-1] == after[place] else 0
         again = len(self.last) - start

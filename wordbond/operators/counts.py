@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordbond.operators.joins import materialize
+from wordbond.operators.joins import checked_broadcast, materialize
+
+# Partners that one line of a split word index lists, about; words with more have several lines.
+LINE_PARTNERS = 100_000
 
 
 def _keys(by: Sequence[str]) -> list[str]:
@@ -44,15 +47,9 @@ def attach_marginals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def word_index(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per (decade, word): first- and second-position totals and the pairs the word starts and ends.
-
-    ``starts`` holds (partner=w2, c12) and ``ends`` (partner=w1, c12), each sorted
-    by partner; empty lists are empty arrays.  The lists of a word hold one item per distinct partner, so a row is bounded
-    by the vocabulary of its decade.
-    """
-    k = _keys(by)
-    roles = counts.select(
+def _roles(counts: DataFrame, k: list[str]) -> DataFrame:
+    """Every pair twice: once for the word that starts it, once for the word that ends it."""
+    return counts.select(
         *k,
         F.explode(F.array(
             F.struct(F.col("w1").alias("word"), F.lit(True).alias("is_first"),
@@ -61,13 +58,49 @@ def word_index(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                      F.col("w1").alias("partner"), F.col("c12").alias("c12")),
         )).alias("r"),
     ).select(*k, "r.*")
+
+
+def _position_totals() -> list[Column]:
+    in_role = lambda role: F.coalesce(F.sum(F.when(role, F.col("c12"))), F.lit(0).cast("bigint"))
+    return [in_role(F.col("is_first")).alias("c1"), in_role(~F.col("is_first")).alias("c2")]
+
+
+def _partner_lists() -> list[Column]:
     item = F.struct(F.col("partner"), F.col("c12"))
-    return roles.groupBy(*k, "word").agg(
-        F.coalesce(F.sum(F.when(F.col("is_first"), F.col("c12"))), F.lit(0).cast("bigint")).alias("c1"),
-        F.coalesce(F.sum(F.when(~F.col("is_first"), F.col("c12"))), F.lit(0).cast("bigint")).alias("c2"),
-        F.sort_array(F.collect_list(F.when(F.col("is_first"), item))).alias("starts"),
-        F.sort_array(F.collect_list(F.when(~F.col("is_first"), item))).alias("ends"),
-    )
+    return [F.sort_array(F.collect_list(F.when(F.col("is_first"), item))).alias("starts"),
+            F.sort_array(F.collect_list(F.when(~F.col("is_first"), item))).alias("ends")]
+
+
+def word_index(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (decade, word): first- and second-position totals and the pairs the word starts and ends.
+
+    ``starts`` holds (partner=w2, c12) and ``ends`` (partner=w1, c12), each sorted
+    by partner; empty lists are empty arrays.  A word's lists hold one item per distinct partner, in one
+    row; ``split_word_index`` has rows of bounded size instead.
+    """
+    k = _keys(by)
+    return _roles(counts, k).groupBy(*k, "word").agg(*_position_totals(), *_partner_lists())
+
+
+def split_word_index(counts: DataFrame, by: Sequence[str] = (), line_partners: int | None = None) -> DataFrame:
+    """The word index with the lists of frequent words dealt out to several rows.
+
+    Each row has the word's whole totals and a part of its lists, about
+    ``line_partners`` items at most, so whoever adds up items gets the same
+    result as from ``word_index``.  The words that need several rows are few and
+    found by a partial aggregate; the part of an item depends on its partner, so
+    a word that half of all pairs share is spread over many tasks.
+    """
+    k, most = _keys(by), line_partners or LINE_PARTNERS
+    roles = _roles(counts, k)
+    frequent = materialize(
+        roles.groupBy(*k, "word").agg(F.count(F.lit(1)).alias("_items"), *_position_totals()).where(F.col("_items") > most)
+        .select(*k, "word", F.ceil(F.col("_items") / most).alias("_parts"), F.struct("c1", "c2").alias("_whole")),
+        "frequent-words")
+    dealt = roles.join(checked_broadcast(frequent), [*k, "word"], "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("partner"), "_parts"), F.lit(0)))
+    lists = dealt.groupBy(*k, "word", "part").agg(*_position_totals(), *_partner_lists(), F.first("_whole").alias("_whole"))
+    return lists.select(*k, "word", "part", *[F.coalesce(f"_whole.{c}", c).alias(c) for c in ("c1", "c2")], "starts", "ends")
 
 
 def decade_totals(pair_stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:

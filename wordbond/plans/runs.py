@@ -117,7 +117,7 @@ def run_stages(spark: SparkSession, records: DataFrame, run: RunArgs, out_dir: s
     """
     counts = materialize(C.bigram_counts(records), "counts")
     K.write_stage(K.counts_lines(counts), out_dir, run.lang, "output")
-    K.write_stage(K.word_index_lines(C.word_index(counts)), out_dir, run.lang, "output1")
+    K.write_stage(K.word_index_lines(C.split_word_index(counts)), out_dir, run.lang, "output1")
     stats = materialize(C.attach_marginals(counts), "pair-stats")
     K.write_stage(K.pair_stats_lines(stats), out_dir, run.lang, "output2")
     totals = checked_broadcast(C.decade_totals(stats).select("decade", F.col("n_weighted").alias("n")))

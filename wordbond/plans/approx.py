@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordbond.operators import counts as C
-from wordbond.operators.joins import lookup_join
+from wordbond.operators.frequent import frequent_items
 from wordbond.plans import core
 from wordbond.sources import tables
 
 QUANTILES = [0.01, 0.5, 0.9, 0.99]
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
     """Per (corpus, decade): HyperLogLog++ estimates of distinct words and distinct pairs.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.02 keeps the
+    ``rsd`` is the sketch's relative standard deviation; 0.005 keeps the
     estimates well inside 5% of the exact counts.  The sketches merge
     map-side, so nothing but fixed-size registers is shuffled.
     """
@@ -46,13 +45,10 @@ def approx_frequent_pairs(spark: SparkSession, tables_dir: str, share: float = 0
                           error: float = 0.0001) -> DataFrame:
     """Per (corpus, decade), every pair holding at least ``share`` of the decade's occurrences.
 
-    Counts are summed with map-side partial aggregation, so each reducer sees
-    one partial count per map task and the reported count is exact; exact
-    counts meet the ``error`` bound trivially.
+    Summaries in each task name the pairs that may reach the share; only these
+    are shuffled and counted.  Their counts are exact, which keeps within any ``error``.
     """
+    if error < 0:
+        raise ValueError("error must not be negative")
     records = core.clean_records(tables.ngram_lines(spark, tables_dir), keep_cols=["corpus"])
-    counts = C.bigram_counts(records, ["corpus"])
-    totals = counts.groupBy("corpus", "decade").agg(F.sum("c12").alias("n"))
-    with_n = lookup_join(counts, totals, ["corpus", "decade"])
-    cut = F.greatest(F.lit(share) * F.col("n"), F.lit(share - error) * F.col("n"))
-    return with_n.where(F.col("c12") >= cut).select("corpus", "decade", "w1", "w2", F.col("c12").alias("est_c12"))
+    return frequent_items(records, ["corpus", "decade"], ["w1", "w2"], "occurrences", share).withColumnRenamed("weight", "est_c12")

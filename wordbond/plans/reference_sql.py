@@ -1,5 +1,6 @@
 """The reference SQL of every query that has one, by query name."""
 
+from wordbond.plans.books import BOOKS_TO_NGRAM_SHARDS_SQL
 from wordbond.plans.corpus import (
     BIGRAM_DECADE_COUNTS_SQL,
     CLEAN_PAIR_RECORDS_SQL,
@@ -18,6 +19,7 @@ from wordbond.plans.analysis import (
     ONCE_PER_RECORD_COLLOCATIONS_SQL,
     THRESHOLD_SWEEP_SQL,
 )
+from wordbond.plans.phrases import GAPPED_COLLOCATIONS_SQL, PHRASE_COLLOCATIONS_SQL
 from wordbond.plans.runs import (
     COLLOCATION_RUN_QUARANTINE_SQL,
     COLLOCATION_RUN_SQL,
@@ -80,4 +82,7 @@ ORACLES = {
     "late_arrival_impact": LATE_ARRIVAL_IMPACT_SQL,
     "collocation_run_quarantine": COLLOCATION_RUN_QUARANTINE_SQL,
     "word_usage_shift": WORD_USAGE_SHIFT_SQL,
+    "books_to_ngram_shards": BOOKS_TO_NGRAM_SHARDS_SQL,
+    "gapped_collocations": GAPPED_COLLOCATIONS_SQL,
+    "phrase_collocations": PHRASE_COLLOCATIONS_SQL,
 }

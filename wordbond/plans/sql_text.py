@@ -171,3 +171,11 @@ rel AS (
 def records_by_english_stop_list() -> str:
     """CTEs ending in ``records`` for both corpora, without pairs holding an English stop word."""
     return clean_records(corpus_filter="true", remove_stop=True)
+
+# One scan of every page with a text and a year, with its tokens as t.
+DATED_PAGES = r"""
+dated_pages AS (
+  SELECT *, regexp_extract_all(text, '[\p{L}\p{M}\p{N}]+|\S') AS t FROM (
+    SELECT *, row_number() OVER (PARTITION BY volume_id, page_no ORDER BY page_id) AS k FROM scanned_pages
+  ) WHERE k = 1 AND pub_year IS NOT NULL AND text IS NOT NULL
+)"""

@@ -28,3 +28,13 @@ def convert_sequence_files(spark: SparkSession, path: str, out_path: str, corpus
         F.lit(source_file or path).alias("source_file"), "rec_key", "value", F.lit(corpus).alias("corpus"),
         F.current_timestamp().alias("arrived_at"))
     lines.write.mode(mode).parquet(out_path)
+
+
+def write_sequence_file(lines: DataFrame, path: str, line_col: str = "line") -> None:
+    """Write one record per row of ``line_col`` as SequenceFiles (LongWritable number, Text line) in a new folder.
+
+    Record numbers start above 2^32: smaller ones would reach Java as 32-bit keys.
+    """
+    numbered = lines.select((F.monotonically_increasing_id() + 2 ** 32).alias("key"), line_col)
+    numbered.rdd.map(tuple).saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat", KEY_CLASS, VALUE_CLASS)

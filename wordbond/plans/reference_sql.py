@@ -23,6 +23,7 @@ from wordbond.plans.phrases import GAPPED_COLLOCATIONS_SQL, PHRASE_COLLOCATIONS_
 from wordbond.plans.runs import (
     COLLOCATION_RUN_QUARANTINE_SQL,
     COLLOCATION_RUN_SQL,
+    HAND_OVER_STAGE_FILES_SQL,
     INITIAL_COUNT_JOB_SQL,
     VALIDATE_RUN_REQUESTS_SQL,
 )
@@ -82,6 +83,7 @@ ORACLES = {
     "late_arrival_impact": LATE_ARRIVAL_IMPACT_SQL,
     "collocation_run_quarantine": COLLOCATION_RUN_QUARANTINE_SQL,
     "word_usage_shift": WORD_USAGE_SHIFT_SQL,
+    "hand_over_stage_files": HAND_OVER_STAGE_FILES_SQL,
     "books_to_ngram_shards": BOOKS_TO_NGRAM_SHARDS_SQL,
     "gapped_collocations": GAPPED_COLLOCATIONS_SQL,
     "phrase_collocations": PHRASE_COLLOCATIONS_SQL,

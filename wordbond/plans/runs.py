@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,26 +190,37 @@ def export_stage_text(spark: SparkSession, tables_dir: str, out_dir: str | None
     return out
 
 
-def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every valid request's collocations in one job, sharing the corpus work between requests.
+def hand_over_stage_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a default run's stages under the paths that later jobs open, and list what each path holds.
+
+    Per path and decade: the number of distinct keys, read back from the files.
+    The two per-decade stages are opened as files, the others as folders.
+    """
+    run, out_dir = parse_run_args(DEFAULT_ARGS), out_dir or new_work_dir(spark, "hand-over")
+    collocation_run(spark, tables_dir, *DEFAULT_ARGS, out_dir=out_dir)
+    held = []
+    for stage in K.STAGES:
+        path = f"{run.lang}{stage}" + ("/part-00000" if stage in K.SINGLE_FILE_STAGES else "")
+        keys = K.read_stage(spark, out_dir, run.lang, stage).select(F.substring_index("line", "\t", 1).alias("key"))
+        held.append(keys.groupBy(F.substring_index("key", " ", -1).cast("int").alias("decade")).agg(
+            F.count_distinct("key").alias("keys")).select(F.lit(path).alias("path"), "decade", "keys"))
+    return reduce(DataFrame.unionByName, held)
+
+
+def request_matches(spark: SparkSession, tables_dir: str, valid: DataFrame) -> DataFrame:
+    """The collocations of every request in ``valid`` (checked requests), sharing the corpus work between them.
 
     A request selects a corpus variant (language x stop-word flag; at most
     four) and two thresholds.  Each needed variant is scored once; the scores
     are then matched with the requests of their variant by a join whose
     condition holds the thresholds, so a score row meets only the requests it
-    passes.  Invalid requests are written with their reason; each valid
-    request's result goes to its own folder.
+    passes.
     """
-    out_dir = out_dir or new_work_dir(spark, "requests")
-    checked = keep(checked_requests(tables.run_requests(spark, tables_dir)))
-    checked.where(~F.col("valid")).select("request_id", "reason").write.parquet(f"{out_dir}/invalid")
-    valid = checked.where(F.col("valid")).drop("valid", "reason")
     # At most len(LANGS) * len(STOP_FLAGS) variants exist once requests are valid.
     variants = valid.select("lang", "remove_stop_words").distinct().collect()
     by = ["lang", "remove_stop_words"]
     if not variants:
-        return spark.createDataFrame([], "request_id bigint, decade int, w1 string, w2 string, pmi double, "
-                                         "rel_pmi double, position bigint")
+        return spark.createDataFrame([], "request_id bigint, decade int, w1 string, w2 string, pmi double, rel_pmi double")
     langs = sorted({v["lang"] for v in variants})
     lines = tables.ngram_lines(spark, tables_dir).where(F.col("corpus").isin(*langs))
     stops = R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG)
@@ -228,8 +240,20 @@ def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str
                                          "min_pmi", "rel_min_pmi"))
     cond = ((rel["lang"] == req["_r_lang"]) & (rel["remove_stop_words"] == req["_r_remove_stop_words"])
             & (rel["pmi"] >= req["min_pmi"]) & (rel["rel_pmi"] >= req["rel_min_pmi"]))
-    matched = rel.join(req, cond).select("request_id", "decade", "w1", "w2", "pmi", "rel_pmi")
-    result = number_rows(matched, core.result_order(), by=["request_id"])
+    return rel.join(req, cond).select("request_id", "decade", "w1", "w2", "pmi", "rel_pmi")
+
+
+def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every valid request's collocations in one job.
+
+    Invalid requests are written with their reason; each valid request's result
+    goes to its own folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "requests")
+    checked = keep(checked_requests(tables.run_requests(spark, tables_dir)))
+    checked.where(~F.col("valid")).select("request_id", "reason").write.parquet(f"{out_dir}/invalid")
+    valid = checked.where(F.col("valid")).drop("valid", "reason")
+    result = number_rows(request_matches(spark, tables_dir, valid), core.result_order(), by=["request_id"])
     lines = result.select("request_id", "position", F.concat(K.pair_key(), F.lit("\t"), java_double_text("pmi")).alias("line"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines.repartitionByRange(parts, "request_id", "position").sortWithinPartitions("request_id", "position").drop(
@@ -271,3 +295,12 @@ SELECT decade, w1, w2, pmi, rel_pmi, row_number() OVER (ORDER BY decade, round(p
 FROM result"""
 INITIAL_COUNT_JOB_SQL = "WITH " + _clean_records_sql(remove_stop=True) + """
 SELECT decade, w1, w2, sum(occurrences)::BIGINT AS c12, count(*)::BIGINT AS n_records FROM records GROUP BY ALL"""
+HAND_OVER_STAGE_FILES_SQL = _DEFAULT_RUN_SQL + """,
+words AS (SELECT decade, w1 AS w FROM counts UNION SELECT decade, w2 FROM counts)
+SELECT 'engoutput' AS path, decade, count(*) AS keys FROM counts GROUP BY decade
+UNION ALL SELECT 'engoutput1', decade, count(*) FROM words GROUP BY decade
+UNION ALL SELECT 'engoutput2', decade, count(*) FROM stats GROUP BY decade
+UNION ALL SELECT 'engoutput3/part-00000', decade, 1 FROM totals
+UNION ALL SELECT 'engoutput4', decade, count(*) FROM scores WHERE pmi IS NOT NULL GROUP BY decade
+UNION ALL SELECT 'engoutput5/part-00000', decade, 1 FROM sums
+UNION ALL SELECT 'engoutput6', decade, count(*) FROM result GROUP BY decade"""

@@ -73,7 +73,8 @@ def test_an_edit_encodes_little_again(codec):
     assert text.replace(5000, 5001, "?") < 10
 
 
-def test_tables_keep_every_row(spark, codec, library):
+def test_tables_keep_every_row(spark, codec, library, monkeypatch):
+    monkeypatch.setattr(B, "ROWS", 3)
     rows = [(1, "Hello there, hello", 0), (1, "Hello there, hello", 0), (None, "no id", 1), (2, None, 2), (3, "", 3),
             (4, "x" * 50_000, 4), (5, "word \n\n" * 20_000, 5), (None, None, None)]
     schema = "doc_id long, text string, ids int"

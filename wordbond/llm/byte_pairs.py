@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 300_000
 # Longer pieces are rarely repeated and not remembered.
 SHORT = 40
+# Rows that a worker has in hand at a time.
+ROWS = 500
 NEVER = float("inf")  # the rank of pairs that are no token
 
 
@@ -229,6 +231,12 @@ class EncodedText:
         return [token for _, _, ids in self.parts for token in ids]
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     """The token ids of every text: doc_id and ids.
 
@@ -240,7 +248,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(codec)  # bounded by the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [np.array(shared.value.encode(text.as_py() or ""), dtype=np.int32) for text in batch["text"]]
             ends = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
@@ -255,7 +263,7 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(shared.value.tokens, pa.binary())
-        for batch in batches:
+        for batch in few_rows(batches):
             lists = batch["ids"]
             data = tokens.take(lists.flatten())
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wordbond.operators.joins import checked_broadcast, lookup_join
 
+MERGED_ROWS = 250_000
+
 
 def _heaviest(counts: pd.Series, groups: list[str], items: list[str], room: int) -> tuple[pd.Series, pd.Series]:
     """Within each group, cut all counts by that of the first item without room; returns what is left and the cuts."""
@@ -21,6 +23,18 @@ def _heaviest(counts: pd.Series, groups: list[str], items: list[str], room: int)
     return left[left > 0], cuts
 
 
+def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in larger batches, so that summaries are merged less often."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= MERGED_ROWS:
+            yield pd.concat(waiting)
+            waiting = []
+    if waiting:
+        yield pd.concat(waiting)
+
+
 def frequent_items(rows: DataFrame, groups: Sequence[str], items: Sequence[str], weight: str, share: float) -> DataFrame:
     """Items that hold at least ``share`` of their group's weight, with their exact weight as ``weight``.
 
@@ -37,9 +51,8 @@ def frequent_items(rows: DataFrame, groups: Sequence[str], items: Sequence[str],
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = total = missed = None
-        for batch in batches:
-            counts = batch.groupby(keys, sort=False)["weight"].sum()
-            sums = batch.groupby(groups)["weight"].sum()
+        for rows in gathered(batches):
+            counts, sums = rows.groupby(keys, sort=False)["weight"].sum(), rows.groupby(groups)["weight"].sum()
             kept = counts if kept is None else pd.concat([kept, counts]).groupby(level=keys, sort=False).sum()
             total = sums if total is None else total.add(sums, fill_value=0)
             kept, cuts = _heaviest(kept, groups, items, room)

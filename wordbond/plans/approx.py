@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.operators.frequent import frequent_items
+from wordbond.operators.joins import spread
 from wordbond.plans import core
 from wordbond.sources import tables
 
@@ -50,5 +51,5 @@ def approx_frequent_pairs(spark: SparkSession, tables_dir: str, share: float = 0
     """
     if error < 0:
         raise ValueError("error must not be negative")
-    records = core.clean_records(tables.ngram_lines(spark, tables_dir), keep_cols=["corpus"])
+    records = core.clean_records(spread(tables.ngram_lines(spark, tables_dir)), keep_cols=["corpus"])
     return frequent_items(records, ["corpus", "decade"], ["w1", "w2"], "occurrences", share).withColumnRenamed("weight", "est_c12")

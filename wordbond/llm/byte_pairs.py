@@ -24,8 +24,8 @@ from wordbond.sources.tables import documents
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before encoding, as the rank files' description states it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Most remembered pieces and pairs of tokens per worker; beyond it, memory starts anew.
-REMEMBERED = 300_000
+# Pieces, and pairs of tokens, that a worker remembers; beyond it, what was not used again since last time is forgotten.
+REMEMBERED = 250_000
 # Longer pieces are rarely repeated and not remembered.
 SHORT = 40
 # Rows that a worker has in hand at a time.
@@ -61,12 +61,15 @@ class Memory(dict):
 
     def __init__(self, function, worth=lambda key: True):
         super().__init__()
-        self.function, self.worth = function, worth
+        self.function, self.worth, self.older = function, worth, {}
 
     def __missing__(self, key):
-        value = self.function(key)
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.function(key)
         if self.worth(key):
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value

@@ -34,8 +34,8 @@ LENGTH = 50
 PERIOD, COVER = 21, np.array([3, 6, 7, 12, 14])
 # A string of LENGTH bytes holds this many bytes after any of its first PERIOD places.
 PIECE = LENGTH - PERIOD + 1
-# Bytes of text in a block, and blocks of text whose names fill a bucket.
-BLOCK, BUCKET = 8_000_000, 8
+# Bytes of text in a block, and blocks of text whose names or surroundings fill a bucket.
+BLOCK, BUCKET, CLAIM_BUCKET = 8_000_000, 8, 4
 
 
 class Texts:
@@ -69,6 +69,11 @@ def piece_names(texts: Texts, text: np.ndarray, place: np.ndarray) -> np.ndarray
     return texts.hashes(texts.first[text] + place, PIECE) & ~np.uint64(1)
 
 
+def bucket_edges(names: np.ndarray, buckets: int) -> np.ndarray:
+    """Where sorted names pass from one bucket to the next; buckets are equal ranges of names."""
+    return np.searchsorted(names, np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64))
+
+
 def shared_pieces(rows: DataFrame, buckets: int) -> DataFrame:
     """(block, names): pieces of each block of texts that several documents hold.
 
@@ -85,9 +90,7 @@ def shared_pieces(rows: DataFrame, buckets: int) -> DataFrame:
         if len(first):
             several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
             found = found[first] | several.astype(np.uint64)
-        # Sorted names fall into buckets of equal ranges.
-        edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
-        parts = np.split(found, np.searchsorted(found, edges))
+        parts = np.split(found, bucket_edges(found, buckets))
         return pd.DataFrame([(i, block["block"].iloc[0], p.tobytes()) for i, p in enumerate(parts) if len(p)],
                             columns=["bucket", "block", "names"])
 
@@ -103,22 +106,97 @@ def shared_pieces(rows: DataFrame, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInPandas(shared, "block long, names binary").where("length(names) > 0")
 
 
-def surroundings(block: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
-    """For each shared piece: its name, a hash of all strings that hold it, and where these start."""
-    texts = Texts(block["text"])
-    text, place = texts.samples()
-    names = piece_names(texts, text, place)
-    wanted = np.concatenate([np.frombuffer(n, dtype=np.uint64) for n in hits["names"]] or [names[:0]])
-    on = np.isin(names, wanted)
-    text, place, names = text[on], place[on], names[on]
-    low = np.maximum(0, place - PERIOD + 1)
-    high = np.minimum(texts.sizes[text], place + LENGTH)
-    first = texts.first[text]
-    # The first LENGTH bytes and the last 24 hold everything between low and high.
-    content = texts.hashes(first + low, LENGTH) * STEP + texts.hashes(first + high - 24, 24)
-    return pd.DataFrame({"doc_id": block["doc_id"].to_numpy()[text], "piece": signed(names),
-                         "content": signed(mixed(content + (high - low).astype(np.uint64))),
-                         "start": low, "n": high - low - LENGTH + 1})
+class Places:
+    """Where a block of texts holds shared pieces.
+
+    ``text``, ``start`` and ``n`` say where the strings around each place start.
+    Places with the same piece and surroundings make one claim; claims are
+    sorted, so every pass over the block numbers them alike.
+    """
+
+    def __init__(self, block: pd.DataFrame, hits: pd.DataFrame):
+        texts = Texts(block["text"])
+        text, place = texts.samples()
+        names = piece_names(texts, text, place)
+        on = np.isin(names, np.concatenate([np.frombuffer(n, dtype=np.uint64) for n in hits["names"]] or [names[:0]]))
+        text, place, names = text[on], place[on], names[on]
+        low = np.maximum(0, place - PERIOD + 1)
+        high = np.minimum(texts.sizes[text], place + LENGTH)
+        first = texts.first[text]
+        # The first LENGTH bytes and the last 24 hold everything between low and high.
+        content = texts.hashes(first + low, LENGTH) * STEP + texts.hashes(first + high - 24, 24)
+        content = mixed(content + (high - low).astype(np.uint64))
+        self.doc_id, self.start, self.n = block["doc_id"].to_numpy("int64")[text], low, high - low - LENGTH + 1
+        self.order, self.first = ties(names, content)
+        self.pieces, self.contents = names[self.order][self.first], content[self.order][self.first]
+
+
+def ties(pieces: np.ndarray, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by piece and surroundings, and where each group of equal ones begins in it."""
+    order = np.lexsort((contents, pieces))
+    pieces, contents = pieces[order], contents[order]
+    changes = (pieces[1:] != pieces[:-1]) | (contents[1:] != contents[:-1])
+    return order, np.flatnonzero(np.concatenate([[True], changes])) if len(order) else order
+
+
+def settle(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The first document of every claim, and whether its piece has other surroundings elsewhere."""
+    claims = [np.frombuffer(b"".join(bucket[c]), dtype=np.uint64) for c in ("pieces", "contents")]
+    owners = np.frombuffer(b"".join(bucket["owners"]), dtype=np.int64)
+    order, first = ties(*claims)
+    same = np.diff(claims[0][order][first]) == 0
+    varied = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+    sizes = np.diff(first, append=len(order))
+    answers = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=bool)
+    answers[0][order] = np.repeat(np.minimum.reduceat(owners[order], first), sizes)
+    answers[1][order] = np.repeat(varied, sizes)
+    edges = np.cumsum([len(p) // 8 for p in bucket["owners"]])[:-1]
+    return pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"],
+                         "owners": [a.tobytes() for a in np.split(answers[0], edges)],
+                         "varied": [a.tobytes() for a in np.split(answers[1], edges)]})
+
+
+def placed_repeats(rows: DataFrame, hits: DataFrame, buckets: int, work: WorkFolder) -> DataFrame:
+    """(doc_id, start, n, settled): strings around shared pieces that may start in an earlier document.
+
+    Those that are settled do.  A block sends each claim once, with its first
+    document, and finds the places again when the answers are there, so no row
+    per place is ever shuffled.
+    """
+    def claim(block: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(block) and len(hits):
+            found = Places(block, hits)
+            if len(found.first):
+                owners = np.minimum.reduceat(found.doc_id[found.order], found.first)
+                edges = bucket_edges(found.pieces, buckets)
+                parts = zip(*[np.split(a, edges) for a in (found.pieces, found.contents, owners)])
+                out = [(block["block"].iloc[0], i, *[a.tobytes() for a in part])
+                       for i, part in enumerate(parts) if len(part[0])]
+        return pd.DataFrame(out, columns=["block", "bucket", "pieces", "contents", "owners"])
+
+    def place(block: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        if not len(block) or not len(given):
+            return pd.DataFrame({"doc_id": [], "start": [], "n": [], "settled": []})
+        answers = given[given["names"].isna()].sort_values("bucket")
+        found = Places(block, given[given["names"].notna()])
+        which = np.empty(len(found.order), dtype=np.int64)
+        which[found.order] = np.repeat(np.arange(len(found.first)), np.diff(found.first, append=len(found.order)))
+        settled = np.frombuffer(b"".join(answers["owners"]), dtype=np.int64)[which] < found.doc_id
+        # Claims are settled by their first document, which alone may repeat strings with other surroundings.
+        on = settled | np.frombuffer(b"".join(answers["varied"]), dtype=bool)[which]
+        return pd.DataFrame({"doc_id": found.doc_id[on], "start": found.start[on], "n": found.n[on], "settled": settled[on]})
+
+    blocks = rows.groupBy("block")
+    claims = blocks.cogroup(hits.groupBy("block")).applyInPandas(
+        claim, "block long, bucket int, pieces binary, contents binary, owners binary")
+    answers = work.write(claims.groupBy("bucket").applyInPandas(
+        settle, "block long, bucket int, owners binary, varied binary"), "answers")
+    given = hits.unionByName(answers, allowMissingColumns=True)
+    placed = work.write(blocks.cogroup(given.groupBy("block")).applyInPandas(
+        place, "doc_id long, start int, n int, settled boolean"), "placed")
+    work.drop("answers")
+    return placed
 
 
 def single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,17 +220,8 @@ def repeated_strings(docs: DataFrame, work: WorkFolder) -> DataFrame:
     blocks = max(least, size // BLOCK)
     rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     hits = work.write(shared_pieces(rows, max(least, blocks // BUCKET)), "hits")
-    found = work.write(rows.groupBy("block").cogroup(hits.groupBy("block")).applyInPandas(
-        surroundings, "doc_id long, piece long, content long, start int, n int"), "found")
+    placed = placed_repeats(rows, hits, max(least, blocks // CLAIM_BUCKET), work)
     work.drop("hits")
-    owners = work.write(found.groupBy("piece", "content").agg(F.min("doc_id").alias("owner")), "owners")
-    varied = work.write(owners.groupBy("piece").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-                        .where("low < high").select("piece", F.lit(True).alias("varied")), "varied")
-    ranked = work.write(owners.join(varied, "piece", "left"), "ranked")
-    # Ties are settled by their first document, which alone may repeat strings with other surroundings.
-    placed = work.write(found.join(ranked, ["piece", "content"]).where("owner < doc_id or varied").select(
-        "doc_id", "start", "n", (F.col("owner") < F.col("doc_id")).alias("settled")), "placed")
-    work.drop("found", "owners", "varied", "ranked")
     open_ = placed.where("not settled").groupBy("doc_id").agg(run_list())
     strings = work.write(docs.join(open_, "doc_id").select("doc_id", "text", "runs").mapInPandas(
         single_strings, "doc_id long, string long, start int"), "strings")

@@ -1,6 +1,8 @@
 """Each operator against a plain version on small invented rows, with nulls, blanks, repeats, ties and clashing names."""
 
+import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -251,3 +253,71 @@ def test_leaked_text_without_an_id_is_dropped(spark, scratch):
     docs = spark.createDataFrame([(None, f"x {item} y"), (None, "clean"), (1, item), (2, None)], "doc_id long, text string")
     left = corpus_pipeline.drop_benchmark_text(spark, docs, scratch)
     assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (2, None)}
+
+
+def test_copies_are_dealt_apart(spark):
+    table = spark.createDataFrame([(i, f"text {i}", "web" if i % 3 else None) for i in range(300) for _ in range(3)],
+                                  "doc_id long, text string, source string")
+    dealt = sharding.interleave(table, shards=4, part_copies=True).collect()
+    places = {}
+    for row in dealt:
+        places.setdefault(row.doc_id, []).append(row.shard)
+    assert all(len(p) == 3 for p in places.values())
+    # By chance, three copies share one of four shards in 1 of 16 cases.
+    assert sum(len(set(p)) == 1 for p in places.values()) < 50
+    assert sorted((r.shard, r.slot) for r in dealt) == [(s, i) for s in range(4) for i in range(225)]
+
+
+def plain_tree_scores(texts, learned):
+    """Scores of the texts under a suffix tree built with plain loops over the learned ones."""
+    texts = [[*text.lower().split(), None] for text in texts]
+    runs = Counter(tuple(t[i:i + n]) for t, own in zip(texts, learned) if own for n in range(1, 12) for i in range(len(t) - n + 1))
+    words = {run[0]: n for run, n in runs.items() if len(run) == 1}
+    total, kept, tried = sum(words.values()), {}, {()}
+
+    def chance(context, word):
+        while context and context not in kept:
+            context = context[1:]
+        if not context:
+            return words[word] / total
+        n, (seen, rest) = runs[*context, word], kept[context]
+        return ((n if n >= suffix_tree.NEXT_COUNT else 0) + rest * chance(context[1:], word)) / (seen + suffix_tree.PRIOR)
+
+    for size in range(1, 11):
+        follows = {}
+        for run, n in runs.items():
+            if len(run) == size + 1 and n >= suffix_tree.NEXT_COUNT:
+                follows.setdefault(run[:-1], {})[run[-1]] = n
+        tried = {c for c in follows if runs[c] >= suffix_tree.CONTEXT_COUNT and c[:-1] in tried and (size == 1 or c[1:] in kept)}
+        new = {}
+        for context, after in follows.items():
+            seen, stored = runs[context], sum(after.values())
+            if context in tried:
+                gain = sum(n * math.log(n / seen / chance(context[1:], w)) - suffix_tree.WORTH for w, n in after.items())
+                if gain > 0:
+                    new[context] = seen, suffix_tree.PRIOR + seen - stored
+        kept |= new
+    base = {w: (n + 0.1) / (total + 0.1 * (len(words) + 1)) for w, n in words.items()}
+    unknown = 0.1 / (total + 0.1 * (len(words) + 1))
+
+    def scored(text, i):
+        start = [size for size in range(1, i + 1) if tuple(text[i - size:i]) in kept]
+        p = base.get(text[i], unknown)
+        for size in start:
+            context = tuple(text[i - size:i])
+            n, (seen, rest) = runs[*context, text[i]], kept[context]
+            p = ((n if n >= suffix_tree.NEXT_COUNT else 0) + rest * p) / (seen + suffix_tree.PRIOR)
+        return math.log10(p)
+
+    return [sum(scored(t, i) for i in range(len(t))) for t in texts], max(map(len, kept))
+
+
+def test_suffix_tree_matches_plain_tree(spark):
+    rng = random.Random(5)
+    phrases = ["the cat sat on the mat", "the dog sat on the log", "a cat and a dog", "on the road again"]
+    texts = [" ".join(rng.choice(phrases) for _ in range(rng.randrange(6))) + f" word{i % 40}" for i in range(200)]
+    expected, depth = plain_tree_scores(texts, [zlib.crc32(str(i).encode()) % 10 != 0 for i in range(200)])
+    assert depth > 2
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in suffix_tree.score_texts(table).collect()}
+    assert [found[i] for i in range(200)] == pytest.approx(expected)

@@ -15,7 +15,7 @@ SHARDS = 16
 
 
 def interleave(docs: DataFrame, shards: int = SHARDS, source: str = "source",
-               key: Sequence[str] = ("doc_id", "text"), seed: int = 1) -> DataFrame:
+               key: Sequence[str] = ("doc_id", "text"), seed: int = 1, part_copies: bool = False) -> DataFrame:
     """Deal every row to a shard so that each shard has the same share of every source.
 
     The rows of each source are shuffled by a seeded hash of ``key`` and ranked.
@@ -24,6 +24,10 @@ def interleave(docs: DataFrame, shards: int = SHARDS, source: str = "source",
     and the ordered rows are cut into ``shards`` runs whose row counts differ
     by at most one.  A source of any size is ranked by several tasks.
 
+    Rows with the same key have the same hash, so copies of a row lie side by
+    side.  ``part_copies`` shuffles again by hash and rank, which sends copies
+    to places of their own.
+
     Returns the columns of ``docs`` plus ``shard`` (from 0) and ``slot`` (the
     position in the shard, from 0 without gaps); columns of those names are
     replaced.  Null sources form one source of their own; repeated rows and
@@ -38,6 +42,9 @@ def interleave(docs: DataFrame, shards: int = SHARDS, source: str = "source",
     )
     by = ["no_source", "source_key"]
     ranked = number_rows(rows, ["shuffled"], by=by, name="source_rank")
+    if part_copies:
+        dealt = ranked.withColumn("shuffled", F.xxhash64("shuffled", "source_rank")).drop("source_rank")
+        ranked = number_rows(dealt, ["shuffled"], by=by, name="source_rank")
     sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("source_rows"))
     placed = lookup_join(ranked, sizes, by).withColumn(
         "fraction", (F.col("source_rank") - 0.5) / F.col("source_rows")

@@ -58,8 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal the documents to training shards that all have the same mixture."""
-    return interleave(docs)
+    """Deal the documents to training shards that all have the same mixture, copies apart from each other."""
+    return interleave(docs, part_copies=True)
 
 
 STAGES = [

@@ -224,6 +224,36 @@ def test_similar_lines_meet_without_the_smallest_of_their_band(spark):
     assert removed == set(range(1, 600, 2))
 
 
+def test_lines_match_all_pairs(spark):
+    """Invented lines, some repeated or changed at their end, over documents with clashing column names."""
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(160)) + "." for _ in range(40)]
+    lines += [line[:rng.randint(120, 158)] + "new" for line in lines] + lines[:10] + ["", "ab", "ab"]
+    rng.shuffle(lines)
+    rows = [(i, "\n".join(lines[5 * i:5 * i + 5]), "line", "band") for i in range(len(lines) // 5 + 1)]
+    places = [(i, line) for i, text, *_ in rows for line in text.split("\n")]
+    sets = [set(line_dedup.line_shingles(line).tolist()) for _, line in places]
+    group = list(range(len(places)))
+    for y in range(len(places)):
+        for x in range(y):
+            if places[x][1] and places[y][1] and 100 * len(sets[x] & sets[y]) >= 80 * len(sets[x] | sets[y]):
+                low, high = sorted((group[x], group[y]))
+                group = [low if g == high else g for g in group]
+    expected = {i: "\n".join(line for n, (doc, line) in enumerate(places) if doc == i and group[n] == n) for i, *_ in rows}
+    table = spark.createDataFrame(rows, "doc_id long, text string, line string, band string")
+    assert {r.doc_id: r.kept for r in line_dedup.drop_repeated_lines(table).collect()} == expected
+    assert sum(g != n for n, g in enumerate(group)) > 15
+
+
+def test_documents_of_many_lines(spark):
+    """A frequent line (invented) and a document of 100,000 lines."""
+    own = [f"{i * 7919 % 1000003} {i * 104729 % 1000033} {i * 31 % 997}" for i in range(50_000)]
+    text = "\n".join(line for i in own for line in (i, "the line that everyone repeats"))
+    row = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_lines == 100_000 and row.n_removed >= 49_999
+    assert row.kept.split("\n")[:2] == [own[0], "the line that everyone repeats"]
+
+
 def test_neighbours_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8)).round(3)

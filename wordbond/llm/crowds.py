@@ -13,6 +13,8 @@ from wordbond.session import WorkFolder
 
 # Items per block of a region; a member counts as LEAST at least, so a block has some 2,000 members at most.
 BLOCK, LEAST = 1_000_000, 500
+# Regions up to this size are one block.
+SMALL = 50_000
 # Shared items that are counted at once.
 WIDTH = 4096
 
@@ -37,6 +39,14 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def own_overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items the sets of a small block share with each other."""
+    items, at = np.unique(np.concatenate(sets), return_inverse=True)
+    marks = np.zeros((len(sets), len(items)), dtype=np.float32)
+    marks[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), at] = 1
+    return (marks @ marks.T).astype(np.int64)
+
+
 def forest(pairs: np.ndarray) -> list[tuple[int, int]]:
     """As few of the pairs as connect the same ids."""
     above, out = {}, []
@@ -67,7 +77,7 @@ def blocks(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataF
         for start, end in zip([0, *starts], [*starts, len(batch)]):
             held.append(batch.iloc[start:end])
             if end < len(batch):
-                yield pd.concat(held, ignore_index=True)
+                yield pd.concat(held, ignore_index=True) if len(held) > 1 else held[0]
                 held = []
     if held:
         yield pd.concat(held, ignore_index=True)
@@ -84,15 +94,18 @@ def crowd_links(members: DataFrame, texts: DataFrame, items: Callable[[str], np.
     Pairs of one group need no comparison, so each region compares the members
     outside its largest group with each other and with that group.  Both are
     dealt to blocks, and every pair of blocks is a piece of work of its own.
+    A small region is one block.
     """
     sums = members.groupBy("region", "group").agg(F.sum(F.greatest("size", F.lit(LEAST))).alias("size"))
     regions = sums.groupBy("region").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
                                          F.max("size").alias("most"), F.sum("size").alias("size")).where("size > most")
-    regions = work.write(regions.select("region", "main", F.ceil((F.col("size") - F.col("most")) / BLOCK).alias("others"),
-                                        F.ceil(F.col("most") / BLOCK).alias("mains")), "regions")
+    regions = work.write(regions.select(
+        "region", "main", F.ceil((F.col("size") - F.col("most")) / BLOCK).alias("others"),
+        F.when(F.col("size") <= SMALL, 0).otherwise(F.ceil(F.col("most") / BLOCK)).alias("mains")), "regions")
     mixed, inside = F.xxhash64("id", "region"), F.col("group") == F.col("main")
     dealt = members.join(regions, "region").withColumn("part", F.when(
-        inside, F.col("others") + F.pmod(mixed, "mains")).otherwise(F.pmod(mixed, "others")))
+        inside & (F.col("mains") > 0), F.col("others") + F.pmod(mixed, F.greatest("mains", F.lit(1)))).otherwise(
+        F.pmod(mixed, "others")))
     last = F.col("others") - 1 + F.when(inside, 0).otherwise(F.col("mains"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
         "region", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "id", "group")
@@ -101,11 +114,14 @@ def crowd_links(members: DataFrame, texts: DataFrame, items: Callable[[str], np.
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches, key):
             sets = [items(text) for text in block["text"]]
-            sizes, group = np.array([len(s) for s in sets]), block["group"].to_numpy()
-            a, b = (np.flatnonzero(block["part"] == block[side]) for side in ("first", "second"))
+            sizes, group, part = np.array([len(s) for s in sets]), block["group"].to_numpy(), block["part"].to_numpy()
+            a, b = (np.flatnonzero(part == block[side].to_numpy()) for side in ("first", "second"))
             if not len(a) or not len(b):
                 continue
-            both = overlaps([sets[i] for i in a], [sets[i] for i in b])
+            if len(a) == len(b) == len(sets) and np.maximum(sizes, LEAST).sum() <= SMALL:
+                both = own_overlaps(sets)
+            else:
+                both = overlaps([sets[i] for i in a], [sets[i] for i in b])
             alike = 100 * both >= percent * (sizes[a][:, None] + sizes[b] - both)
             x, y = np.nonzero(alike & (group[a][:, None] != group[b]))
             if len(x):

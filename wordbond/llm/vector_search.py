@@ -24,8 +24,10 @@ PROBES = 200
 RECALL = 0.97
 # Vectors and queries of one leaf that one task compares.
 BLOCK = 20_000
-# Cosines that agree to so many digits are equal; the rest is rounding.
-DIGITS = 12
+# Fast products of unit vectors are this exact at least; what they leave open is decided by exact scores.
+SLACK = 1e-12
+# Queries that are compared with a block at once, and pairs whose exact scores are computed at once.
+QUERIES, PAIRS = 250, 20_000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -91,8 +93,13 @@ def usable(vector: Column) -> Column:
 
 
 def exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Cosine of each query with the row beside it."""
-    return np.einsum("ij,ij->i", queries, rows) / (np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1))
+    """Cosine of each query with the row beside it.
+
+    Sums are kept in extended precision where the processor has it, so vectors
+    of one direction tie whatever their lengths.
+    """
+    x, y = queries.astype(np.longdouble), rows.astype(np.longdouble)
+    return ((x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))).astype(float)
 
 
 def best_pairs(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,15 +107,17 @@ def best_pairs(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarra
     if not len(queries) or not len(rows):
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     k, directions, found = min(k, len(rows)), unit(rows), []
-    for first in range(0, len(queries), 1000):
-        near = (unit(queries[first:first + 1000]) @ directions.T).round(DIGITS)
+    for first in range(0, len(queries), QUERIES):
+        part = queries[first:first + QUERIES]
+        near = unit(part) @ directions.T
         least = np.partition(near, len(rows) - k, axis=1)[:, len(rows) - k, None]
-        above, equal = near > least, near == least
-        room = k - above.sum(axis=1, keepdims=True)
-        found.append(np.nonzero(above | (equal & (np.cumsum(equal, axis=1, dtype=np.int32) <= room)))[1])
-    row = np.concatenate(found)
-    query = np.repeat(np.arange(len(queries)), k)
-    return query, row, exact_scores(queries[query], rows[row]).round(DIGITS)
+        query, row = np.nonzero(near >= least - SLACK)
+        score = np.concatenate([exact_scores(part[query[i:i + PAIRS]], rows[row[i:i + PAIRS]])
+                                for i in range(0, len(query), PAIRS)])
+        order = np.lexsort((row, -score, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        found.append((first + query[order], row[order], score[order]))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall: float = RECALL) -> DataFrame:

@@ -108,9 +108,8 @@ def candidates(signatures: DataFrame, work: WorkFolder) -> DataFrame:
     # A few rows per sorted range.
     edges = found.where("b is null").select("turn", "key", F.col("a").alias("doc_id")).distinct()
     edges = edges.coalesce(1).sortWithinPartitions("turn", "key", "doc_id").mapInPandas(
-        lambda batches: (p for b in batches if len(b) for p in neighbour_pairs(b, 0)),
-        "turn int, key binary, a long, b long")
-    pairs = found.where("b is not null").union(edges)
+        sorted_neighbours, "turn int, key binary, a long, b long")
+    pairs = found.union(edges).where("b is not null")
     return work.write(pairs.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                       .agg(F.count(F.lit(1)).alias("votes")), "candidates")
 

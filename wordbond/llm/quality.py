@@ -11,12 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordbond.operators.joins import lookup_join
 from wordbond.operators.ordering import top_k
 from wordbond.session import WorkFolder
 from wordbond.sources.tables import documents, table_path
 
 ORDER = 5
-# Labelled documents per class that the models are fitted on, and as many trusted ones for the thresholds.
+# Labelled documents per class that the models are fitted on, at most.
 SAMPLE = 4000
 # Share of trusted documents, per language, that lie within the thresholds.
 QUANTILE = 0.999
@@ -28,6 +29,8 @@ SUSPICION_QUANTILE, MARGIN = 0.99, 2.0
 # A quantile of few documents is uncertain, so clean text may exceed it slightly.
 ALLOWANCE = 1.05
 START, END, AGAIN = "\x02", "\x03", "\x04"
+# Quantiles are exact to one in so many documents.
+ACCURACY = 100_000
 # Scored words each Python worker remembers.
 REMEMBERED = 300_000
 
@@ -177,11 +180,12 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, quantile:
     """Score every document and decide whether to keep it.
 
     ``docs`` has doc_id, text and lang; ``labels`` has doc_id, quality and toxic
-    (1 or 0).  Text is trusted when its quality is 1 and toxic is 0.  The models
-    are fitted on at most ``sample`` labelled documents per class, chosen by a
-    hash of the id; as many further trusted documents set, per language, the
-    quantiles that perplexity and suspicion may reach.  Languages with fewer
-    than 100 of those share one threshold.
+    (1 or 0).  Text is trusted when every label of it has quality 1 and toxic 0.
+    The models are fitted on at most ``sample`` labelled documents per class,
+    taken from all languages in turn, so that small ones are well represented.
+    All trusted documents that were not fitted on, at least about half, set the
+    quantiles that perplexity and suspicion may reach in their language.
+    Languages with fewer than 100 of those share one threshold.
 
     Returns the struct ``document`` with all columns of ``docs``, and
     ``perplexity``, ``suspicion`` and ``kept``.  Null and empty texts are kept,
@@ -189,39 +193,41 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, quantile:
     document is kept.
     """
     work = WorkFolder(docs.sparkSession, "quality")
+    language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language")
     trusted = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    labelled = labels.where("doc_id is not null and quality is not null and toxic is not null").select(
-        F.col("doc_id").alias("labelled_id"), F.when(trusted, "trusted").otherwise("rejected").alias("kind"),
-        F.xxhash64("doc_id").alias("hashed"))
-    # At most 3 * sample rows, so they may be broadcast.
-    chosen = top_k(labelled, 2 * sample, ["kind"], ["hashed", "labelled_id"], "turn").where(
-        (F.col("kind") == "trusted") | (F.col("turn") <= sample))
-    measure = (F.col("kind") == "trusted") & (F.col("turn") % 2 == 0)
-    texts = work.write(
-        docs.select("doc_id", "text", "lang").where("text is not null").join(
-            F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select(
-            "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"), "kind",
-            measure.alias("measure")), "sample")
-    model = fit(texts.where("not measure"), work).toArrow()
-    score = scorer(docs.sparkSession, model)
-    measured = work.write(texts.where("measure").select("language", score("text").alias("s")), "measured")
+    labelled = labels.where("doc_id is not null and quality is not null and toxic is not null").groupBy(
+        F.col("doc_id").alias("labelled_id")).agg(F.when(F.min(trusted), "trusted").otherwise("rejected").alias("kind"))
+    fitting = docs.where("text is not null").select("doc_id", language).join(
+        labelled, F.col("doc_id") == F.col("labelled_id")).select(
+        "labelled_id", "kind", "language", F.xxhash64("labelled_id").alias("hashed")).where(
+        "kind = 'rejected' or hashed % 2 = 0")
+    order = ["hashed", "labelled_id"]
+    chosen = top_k(top_k(fitting, sample, ["kind", "language"], order, "turn"), sample, ["kind"], ["turn", *order], "place")
+    # At most 2 * sample rows, so they may be broadcast.
+    chosen = work.write(chosen.select("labelled_id", "kind").distinct(), "chosen")
+    texts = docs.select("doc_id", "text").where("text is not null").join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "kind")
+    model = fit(work.write(texts, "sample"), work).toArrow()
     if len(model["kind"].unique()) < 2:
         return docs.select(F.struct("*").alias("document"), F.lit(None).cast("double").alias("perplexity"),
                            F.lit(None).cast("double").alias("suspicion"), F.lit(True).alias("kept"))
+    # Scored once, for the limits and the result.
+    scored = work.write(docs.select(F.struct("*").alias("document"), language,
+                                    scorer(docs.sparkSession, model)(docs["text"]).alias("s")), "scored")
+    measured = scored.where("document.text is not null").select(F.col("document.doc_id").alias("labelled_id"), "language", "s")
+    measured = measured.join(labelled.where("kind = 'trusted'"), "labelled_id").join(
+        F.broadcast(chosen), "labelled_id", "left_anti").select("language", "s")
+    measured = work.write(measured, "measured")
     typical = measured.agg(F.try_divide(F.sum("s.surprisal"), F.sum("s.symbols"))).first()[0] or 0.0
     # A short text says little about itself, so it counts as if it began with typical text.
     perplexity = F.exp(F.least(F.lit(700.0), (F.col("s.surprisal") + PRIOR * typical) / (F.col("s.symbols") + PRIOR)))
-    bounds = [(ALLOWANCE * F.percentile(perplexity, F.lit(quantile))).alias("most_perplexity"),
-              (MARGIN * F.percentile("s.suspicion", F.lit(SUSPICION_QUANTILE))).alias("most_suspicion")]
+    bounds = [(ALLOWANCE * F.percentile_approx(perplexity, quantile, ACCURACY)).alias("most_perplexity"),
+              (MARGIN * F.percentile_approx("s.suspicion", SUSPICION_QUANTILE, ACCURACY)).alias("most_suspicion")]
     common = measured.agg(*bounds).first()
-    # One row per language with at least 100 measured documents: at most sample / 100 rows.
     own = measured.groupBy("language").agg(F.count(F.lit(1)).alias("n"), *bounds).where("n >= 100").drop("n")
-    rows = docs.select(F.struct("*").alias("document"),
-                       F.coalesce(docs["lang"].cast("string"), F.lit("")).alias("language"),
-                       score(docs["text"]).alias("s"))
     limit = {name: F.coalesce(F.col(name), F.lit(common[name]), F.lit(math.inf)) for name in
              ("most_perplexity", "most_suspicion")}
-    return rows.join(F.broadcast(own), "language", "left").select(
+    return lookup_join(scored, work.write(own, "limits"), ["language"], "left").select(
         "document", perplexity.alias("perplexity"), F.col("s.suspicion").alias("suspicion"),
         ((perplexity <= limit["most_perplexity"]) & (F.col("s.suspicion") <= limit["most_suspicion"])).alias("kept"))
 

@@ -26,3 +26,14 @@ def test_requests_equal_single_runs(spark, data_dir, scratch):
             break
     invalid = spark.read.parquet(f"{scratch}/invalid")
     assert invalid.count() == runs.validate_run_requests(spark, sf).where("not valid").count()
+
+
+def test_positions_run_on_across_partitions(spark):
+    scores = spark.range(90).selectExpr(
+        "if(id < 60, 'eng', 'heb') AS lang", "id % 2 = 0 AS remove_stop_words", "1990 AS decade", "string(id) AS w1", "'x' AS w2",
+        "double(id) AS pmi", "if(id = 40, null, 0.5D) AS rel_pmi").repartitionByRange(4, "pmi").sortWithinPartitions("pmi")
+    requests = spark.createDataFrame([(1, 10.0, 0.0, "eng", True), (2, 30.0, 0.5, "eng", True), (3, 0.0, 0.6, "heb", False)],
+                                     "request_id long, min_pmi double, rel_min_pmi double, lang string, remove_stop_words boolean")
+    found = {(r.request_id, r.position): int(r.w1) for r in runs.number_matches(scores, requests).collect()}
+    passing = {request: [i for i in range(least, 60, 2) if i != 40] for request, least in ((1, 10), (2, 30))}
+    assert found == {(request, place): i for request, ids in passing.items() for place, i in enumerate(ids, 1)}

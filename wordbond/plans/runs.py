@@ -9,10 +9,13 @@ consumers and restarts can read them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordbond.functions.text import CONTROL_AND_SPACE, DECIMAL_PATTERN, java_double_text, parse_decimal
@@ -32,6 +35,7 @@ from wordbond.sources import tables
 LANGS = ("eng", "heb")
 STOP_FLAGS = ("0", "1")
 DEFAULT_ARGS = ("15.0", "0", "eng", "0")
+SCORED_PAIR = ["decade", "w1", "w2", "pmi", "rel_pmi"]
 
 
 @dataclass(frozen=True)
@@ -207,20 +211,18 @@ def hand_over_stage_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     return reduce(DataFrame.unionByName, held)
 
 
-def request_matches(spark: SparkSession, tables_dir: str, valid: DataFrame) -> DataFrame:
-    """The collocations of every request in ``valid`` (checked requests), sharing the corpus work between them.
+def request_scores(spark: SparkSession, tables_dir: str, valid: DataFrame) -> DataFrame:
+    """The scored pairs of every corpus variant that requests in ``valid`` (checked requests) select.
 
     A request selects a corpus variant (language x stop-word flag; at most
-    four) and two thresholds.  Each needed variant is scored once; the scores
-    are then matched with the requests of their variant by a join whose
-    condition holds the thresholds, so a score row meets only the requests it
-    passes.
+    four) and two thresholds.  Each needed variant is scored once.
     """
     # At most len(LANGS) * len(STOP_FLAGS) variants exist once requests are valid.
     variants = valid.select("lang", "remove_stop_words").distinct().collect()
     by = ["lang", "remove_stop_words"]
     if not variants:
-        return spark.createDataFrame([], "request_id bigint, decade int, w1 string, w2 string, pmi double, rel_pmi double")
+        return spark.createDataFrame(
+            [], "lang string, remove_stop_words boolean, decade int, w1 string, w2 string, pmi double, rel_pmi double")
     langs = sorted({v["lang"] for v in variants})
     lines = tables.ngram_lines(spark, tables_dir).where(F.col("corpus").isin(*langs))
     stops = R.stop_list(core.clean_stop_table(spark, tables_dir), core.STOP_LIST_LANG)
@@ -235,12 +237,51 @@ def request_matches(spark: SparkSession, tables_dir: str, valid: DataFrame) -> D
         tagged = part.select(F.col("corpus").alias("lang"), F.lit(v["remove_stop_words"]).alias("remove_stop_words"),
                              "decade", "w1", "w2", "occurrences")
         scored = tagged if scored is None else scored.unionByName(tagged)
-    rel = core.relative(core.scores(core.pair_statistics(scored, by), by), by)
+    return core.relative(core.scores(core.pair_statistics(scored, by), by), by).select(*by, *SCORED_PAIR)
+
+
+def matched(rel: DataFrame, valid: DataFrame, how: str = "inner") -> DataFrame:
+    """Scored pairs with the requests of their variant whose thresholds they pass."""
+    by = ["lang", "remove_stop_words"]
     req = checked_broadcast(valid.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in by],
                                          "min_pmi", "rel_min_pmi"))
     cond = ((rel["lang"] == req["_r_lang"]) & (rel["remove_stop_words"] == req["_r_remove_stop_words"])
             & (rel["pmi"] >= req["min_pmi"]) & (rel["rel_pmi"] >= req["rel_min_pmi"]))
-    return rel.join(req, cond).select("request_id", "decade", "w1", "w2", "pmi", "rel_pmi")
+    return rel.join(req, cond, how)
+
+
+def request_matches(spark: SparkSession, tables_dir: str, valid: DataFrame) -> DataFrame:
+    """The collocations of every request in ``valid`` (checked requests), sharing the corpus work between them."""
+    return matched(request_scores(spark, tables_dir, valid), valid).select("request_id", *SCORED_PAIR)
+
+
+def number_matches(ordered: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every request's pairs among the ``ordered`` scores, with their position in the request's own result.
+
+    Each task counts what its rows add to every request, so rows are never
+    shuffled once per request.
+    """
+    requests = valid.collect()  # requests are submitted by hand
+    ids = np.array([r["request_id"] for r in requests], dtype=np.int64)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = np.zeros(len(ids), dtype=np.int64)
+        for batch in filter(len, batches):
+            lang, flag, pmi, share = (batch[c].to_numpy() for c in ("lang", "remove_stop_words", "pmi", "rel_pmi"))
+            passes = np.stack([(lang == r["lang"]) & (flag == r["remove_stop_words"]) & (pmi >= r["min_pmi"])
+                               & (share >= r["rel_min_pmi"]) for r in requests], axis=1)
+            place = before + np.cumsum(passes, axis=0)
+            before = place[-1]
+            row, request = np.nonzero(passes)
+            yield batch.iloc[row][["_part", *SCORED_PAIR]].assign(request_id=ids[request], _place=place[row, request])
+
+    found = materialize(ordered.withColumn("_part", F.spark_partition_id()).mapInPandas(
+        places, "request_id long, decade int, w1 string, w2 string, pmi double, rel_pmi double, _part int, _place long"), "request-places")
+    earlier = Window.partitionBy("request_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = found.groupBy("request_id", "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "request_id", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return found.join(checked_broadcast(offsets), ["request_id", "_part"]).select(
+        "request_id", *SCORED_PAIR, (F.col("_before") + F.col("_place")).alias("position"))
 
 
 def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -253,11 +294,15 @@ def collocations_for_requests(spark: SparkSession, tables_dir: str, out_dir: str
     checked = keep(checked_requests(tables.run_requests(spark, tables_dir)))
     checked.where(~F.col("valid")).select("request_id", "reason").write.parquet(f"{out_dir}/invalid")
     valid = checked.where(F.col("valid")).drop("valid", "reason")
-    result = number_rows(request_matches(spark, tables_dir, valid), core.result_order(), by=["request_id"])
-    lines = result.select("request_id", "position", F.concat(K.pair_key(), F.lit("\t"), java_double_text("pmi")).alias("line"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines.repartitionByRange(parts, "request_id", "position").sortWithinPartitions("request_id", "position").drop(
-        "position").write.partitionBy("request_id").text(f"{out_dir}/results")
+    passing = materialize(matched(request_scores(spark, tables_dir, valid), valid, "left_semi"), "passing")
+    # All requests of a variant share one order, so scores are sorted before they are matched.
+    order = {f"_o{i}": c for i, c in enumerate(core.result_order())}
+    parts, keys = int(spark.conf.get("spark.sql.shuffle.partitions")), ["lang", "remove_stop_words", *order]
+    ordered = passing.withColumns(order).repartitionByRange(parts, *keys).sortWithinPartitions(*keys).drop(*order)
+    result = number_matches(ordered, valid)
+    lines = matched(ordered.withColumn("_row", F.monotonically_increasing_id()), valid).select(
+        "request_id", "_row", F.concat(K.pair_key(), F.lit("\t"), java_double_text("pmi")).alias("line"))
+    lines.sortWithinPartitions("request_id", "_row").drop("_row").write.partitionBy("request_id").text(f"{out_dir}/results")
     for request in valid.select("request_id").collect():  # requests are submitted by hand; some match no pair
         make_folder(spark, f"{out_dir}/results/request_id={request['request_id']}")
     return result

@@ -351,3 +351,15 @@ def test_suffix_tree_matches_plain_tree(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.score for r in suffix_tree.score_texts(table).collect()}
     assert [found[i] for i in range(200)] == pytest.approx(expected)
+
+
+def test_long_copy_is_placed_as_one_run(spark):
+    shared = "".join(random.Random(3).choices("abcdefgh ", k=5000))
+    docs = spark.createDataFrame([(1, shared, 0), (2, "before " + shared, 1), (2, "before " + shared, 1)],
+                                 "doc_id long, text string, block long")
+    work = WorkFolder(spark, "placed")
+    hits = work.write(suffix_dedup.shared_pieces(docs, 2), "hits")
+    placed = suffix_dedup.placed_repeats(docs, hits, 2, work).where("settled").collect()
+    assert {(r.doc_id, len(r.runs)) for r in placed} == {(2, 1)}
+    (run,) = {r.runs[0] for r in placed}
+    assert 7 <= run >> 32 < 7 + suffix_dedup.PERIOD and (run >> 32) + (run & 0xFFFFFFFF) > 5007 - 50 - suffix_dedup.PERIOD

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordbond.llm.hashes import STEP, mixed
+from wordbond.llm.hashes import STEP, from_steps, mixed, restored, squeezed, steps
 from wordbond.llm.repeats import covered, run_list, signed
 from wordbond.session import WorkFolder
 from wordbond.sources.tables import documents
@@ -34,6 +34,7 @@ LENGTH = 50
 PERIOD, COVER = 21, np.array([3, 6, 7, 12, 14])
 # A string of LENGTH bytes holds this many bytes after any of its first PERIOD places.
 PIECE = LENGTH - PERIOD + 1
+NAME_BITS = 48
 # Bytes of text in a block, and blocks of text whose names or surroundings fill a bucket.
 BLOCK, BUCKET, CLAIM_BUCKET = 8_000_000, 8, 4
 
@@ -65,13 +66,17 @@ class Texts:
 
 
 def piece_names(texts: Texts, text: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Names of the pieces at covered places; the lowest bit is left free."""
-    return texts.hashes(texts.first[text] + place, PIECE) & ~np.uint64(1)
+    """Names of the pieces at covered places; the lowest bit is left free.
+
+    Short names travel in half the space.  Pieces that have the same one by
+    chance are told apart by what surrounds them.
+    """
+    return texts.hashes(texts.first[text] + place, PIECE) >> np.uint64(65 - NAME_BITS) << np.uint64(1)
 
 
 def bucket_edges(names: np.ndarray, buckets: int) -> np.ndarray:
     """Where sorted names pass from one bucket to the next; buckets are equal ranges of names."""
-    return np.searchsorted(names, np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64))
+    return np.searchsorted(names, np.array([(i << NAME_BITS) // buckets for i in range(1, buckets)], dtype=np.uint64))
 
 
 def shared_pieces(rows: DataFrame, buckets: int) -> DataFrame:
@@ -84,28 +89,35 @@ def shared_pieces(rows: DataFrame, buckets: int) -> DataFrame:
         texts = Texts(block["text"])
         text, place = samples = texts.samples()
         found = piece_names(texts, *samples)
-        order = np.argsort(found, kind="stable")
+        order = np.argsort(found)
         found, owner = found[order], block["doc_id"].to_numpy()[text[order]]
         first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else order
         if len(first):
             several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
             found = found[first] | several.astype(np.uint64)
         parts = np.split(found, bucket_edges(found, buckets))
-        return pd.DataFrame([(i, block["block"].iloc[0], p.tobytes()) for i, p in enumerate(parts) if len(p)],
+        return pd.DataFrame([(i, block["block"].iloc[0], steps(p)) for i, p in enumerate(parts) if len(p)],
                             columns=["bucket", "block", "names"])
 
     def shared(bucket: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(p, dtype=np.uint64) for p in bucket["names"]]
+        parts = [from_steps(p) for p in bucket["names"]]
         ranked = np.sort(np.concatenate(parts))
         plain = ranked & ~np.uint64(1)
         repeated = np.unique(np.concatenate([plain[1:][plain[1:] == plain[:-1]], plain[plain != ranked]]))
-        kept = [np.intersect1d(p & ~np.uint64(1), repeated, assume_unique=True).tobytes() for p in parts]
-        return pd.DataFrame({"block": bucket["block"], "names": kept})
+        plain = [p & ~np.uint64(1) for p in parts]
+        return pd.DataFrame({"block": bucket["block"], "names": [steps(p[listed(p, repeated)]) for p in plain]})
 
     sent = rows.groupBy("block").applyInPandas(names, "bucket int, block long, names binary")
     return sent.groupBy("bucket").applyInPandas(shared, "block long, names binary").where("length(names) > 0")
 
 
+def listed(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted list."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 class Places:
     """Where a block of texts holds shared pieces.
 
@@ -118,7 +130,7 @@ class Places:
         texts = Texts(block["text"])
         text, place = texts.samples()
         names = piece_names(texts, text, place)
-        on = np.isin(names, np.concatenate([np.frombuffer(n, dtype=np.uint64) for n in hits["names"]] or [names[:0]]))
+        on = listed(names, np.sort(np.concatenate([names[:0], *map(from_steps, hits["names"])])))
         text, place, names = text[on], place[on], names[on]
         low = np.maximum(0, place - PERIOD + 1)
         high = np.minimum(texts.sizes[text], place + LENGTH)
@@ -126,10 +138,25 @@ class Places:
         # The first LENGTH bytes and the last 24 hold everything between low and high.
         content = texts.hashes(first + low, LENGTH) * STEP + texts.hashes(first + high - 24, 24)
         content = mixed(content + (high - low).astype(np.uint64))
-        self.doc_id, self.start, self.n = block["doc_id"].to_numpy("int64")[text], low, high - low - LENGTH + 1
+        self.doc_ids = block["doc_id"].to_numpy("int64")
+        self.doc_id, self.text, self.first_byte = self.doc_ids[text], text, texts.first
+        self.start, self.n = low, high - low - LENGTH + 1
         self.order, self.first = ties(names, content)
         self.pieces, self.contents = names[self.order][self.first], content[self.order][self.first]
 
+    def runs(self, on: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The strings around the chosen places, as one ``run_list`` for each text that has any.
+
+        Places are in order, and so are the ends of their strings; strings of different texts never touch.
+        """
+        text, start, n = self.text[on], self.start[on], self.n[on]
+        place = self.first_byte[text] + start
+        first = np.flatnonzero(np.concatenate([[True], place[1:] > (place + n)[:-1]])) if len(text) else text
+        last = np.append(first[1:], len(text))[:len(first)] - 1
+        runs = (start[first] << 32) + start[last] + n[last] - start[first]
+        text, own = np.unique(text[first], return_index=True)
+        return self.doc_ids[text], np.split(runs, own[1:]) if len(text) else []
+
 
 def ties(pieces: np.ndarray, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order by piece and surroundings, and where each group of equal ones begins in it."""
@@ -141,8 +168,8 @@ def ties(pieces: np.ndarray, contents: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def settle(bucket: pd.DataFrame) -> pd.DataFrame:
     """The first document of every claim, and whether its piece has other surroundings elsewhere."""
-    claims = [np.frombuffer(b"".join(bucket[c]), dtype=np.uint64) for c in ("pieces", "contents")]
-    owners = np.frombuffer(b"".join(bucket["owners"]), dtype=np.int64)
+    claims = np.concatenate([from_steps(p) for p in bucket["pieces"]]), np.frombuffer(b"".join(bucket["contents"]), dtype=np.uint64)
+    owners = np.concatenate([restored(p, np.int64) for p in bucket["owners"]])
     order, first = ties(*claims)
     same = np.diff(claims[0][order][first]) == 0
     varied = np.concatenate([same, [False]]) | np.concatenate([[False], same])
@@ -152,14 +179,14 @@ def settle(bucket: pd.DataFrame) -> pd.DataFrame:
     answers[1][order] = np.repeat(varied, sizes)
     edges = np.cumsum([len(p) // 8 for p in bucket["owners"]])[:-1]
     return pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"],
-                         "owners": [a.tobytes() for a in np.split(answers[0], edges)],
+                         "owners": [squeezed(a) for a in np.split(answers[0], edges)],
                          "varied": [a.tobytes() for a in np.split(answers[1], edges)]})
 
 
 def placed_repeats(rows: DataFrame, hits: DataFrame, buckets: int, work: WorkFolder) -> DataFrame:
-    """(doc_id, start, n, settled): strings around shared pieces that may start in an earlier document.
+    """(doc_id, runs, settled): strings around shared pieces that may start in an earlier document.
 
-    Those that are settled do.  A block sends each claim once, with its first
+    Those that are settled do.  ``runs`` is a ``run_list``.  A block sends each claim once, with its first
     document, and finds the places again when the answers are there, so no row
     per place is ever shuffled.
     """
@@ -171,21 +198,24 @@ def placed_repeats(rows: DataFrame, hits: DataFrame, buckets: int, work: WorkFol
                 owners = np.minimum.reduceat(found.doc_id[found.order], found.first)
                 edges = bucket_edges(found.pieces, buckets)
                 parts = zip(*[np.split(a, edges) for a in (found.pieces, found.contents, owners)])
-                out = [(block["block"].iloc[0], i, *[a.tobytes() for a in part])
-                       for i, part in enumerate(parts) if len(part[0])]
+                out = [(block["block"].iloc[0], i, steps(pieces), contents.tobytes(), squeezed(first))
+                       for i, (pieces, contents, first) in enumerate(parts) if len(pieces)]
         return pd.DataFrame(out, columns=["block", "bucket", "pieces", "contents", "owners"])
 
     def place(block: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(given):
-            return pd.DataFrame({"doc_id": [], "start": [], "n": [], "settled": []})
+            return pd.DataFrame({"doc_id": [], "runs": [], "settled": []}, dtype=object)
         answers = given[given["names"].isna()].sort_values("bucket")
         found = Places(block, given[given["names"].notna()])
         which = np.empty(len(found.order), dtype=np.int64)
         which[found.order] = np.repeat(np.arange(len(found.first)), np.diff(found.first, append=len(found.order)))
-        settled = np.frombuffer(b"".join(answers["owners"]), dtype=np.int64)[which] < found.doc_id
+        owners = np.concatenate([found.doc_id[:0], *[restored(a, np.int64) for a in answers["owners"]]])
+        settled = owners[which] < found.doc_id
         # Claims are settled by their first document, which alone may repeat strings with other surroundings.
-        on = settled | np.frombuffer(b"".join(answers["varied"]), dtype=bool)[which]
-        return pd.DataFrame({"doc_id": found.doc_id[on], "start": found.start[on], "n": found.n[on], "settled": settled[on]})
+        open_ = ~settled & np.frombuffer(b"".join(answers["varied"]), dtype=bool)[which]
+        parts = [(found.runs(on), kind) for on, kind in ((settled, True), (open_, False))]
+        return pd.concat([pd.DataFrame({"doc_id": doc_id, "runs": pd.Series(runs, dtype=object), "settled": kind})
+                          for (doc_id, runs), kind in parts])
 
     blocks = rows.groupBy("block")
     claims = blocks.cogroup(hits.groupBy("block")).applyInPandas(
@@ -194,7 +224,7 @@ def placed_repeats(rows: DataFrame, hits: DataFrame, buckets: int, work: WorkFol
         settle, "block long, bucket int, owners binary, varied binary"), "answers")
     given = hits.unionByName(answers, allowMissingColumns=True)
     placed = work.write(blocks.cogroup(given.groupBy("block")).applyInPandas(
-        place, "doc_id long, start int, n int, settled boolean"), "placed")
+        place, "doc_id long, runs array<long>, settled boolean"), "placed")
     work.drop("answers")
     return placed
 
@@ -222,14 +252,15 @@ def repeated_strings(docs: DataFrame, work: WorkFolder) -> DataFrame:
     hits = work.write(shared_pieces(rows, max(least, blocks // BUCKET)), "hits")
     placed = placed_repeats(rows, hits, max(least, blocks // CLAIM_BUCKET), work)
     work.drop("hits")
-    open_ = placed.where("not settled").groupBy("doc_id").agg(run_list())
+    joined = F.flatten(F.collect_list("runs")).alias("runs")  # rows that repeat an id have runs each
+    open_ = placed.where("not settled").groupBy("doc_id").agg(joined)
     strings = work.write(docs.join(open_, "doc_id").select("doc_id", "text", "runs").mapInPandas(
         single_strings, "doc_id long, string long, start int"), "strings")
     first = work.write(strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                        .where("owner < last").select("string", "owner"), "first")
     single = strings.join(first, "string").where("owner < doc_id").select("doc_id", "start", F.lit(1).alias("n"))
-    out = work.write(placed.where("settled").select("doc_id", "start", "n").union(single).groupBy("doc_id").agg(run_list()),
-                     "runs")
+    out = work.write(placed.where("settled").select("doc_id", "runs").union(single.groupBy("doc_id").agg(run_list()))
+                     .groupBy("doc_id").agg(joined), "runs")
     work.drop("placed", "strings", "first")
     return out
 

@@ -26,3 +26,12 @@ def test_summaries_lose_no_frequent_item(spark, monkeypatch):
         assert frequent.frequent_items(table.limit(0), ["g"], ["item"], "w", 0.1).count() == 0
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_words_stay_out_of_the_summaries(spark, monkeypatch):
+    table = spark.createDataFrame([("a", "often", 9), ("a", "rare", 1)], "g string, item string, w long")
+    seen, original = [], type(table).mapInPandas
+    monkeypatch.setattr(type(table), "mapInPandas", lambda df, *args: seen.append(df.dtypes) or original(df, *args))
+    found = frequent.frequent_items(table, ["g"], ["item"], "w", 0.5)
+    assert [tuple(r) for r in found.collect()] == [("a", "often", 9)]
+    assert seen == [[("group", "bigint"), ("item", "bigint"), ("weight", "double")]]

@@ -42,29 +42,29 @@ def frequent_items(rows: DataFrame, groups: Sequence[str], items: Sequence[str],
     each task keeps a summary of at most 10 / ``share`` counters per group
     (Misra and Gries, 1982) and names the items that may reach the share in its
     rows.  Only these are then counted exactly: rare items never leave their
-    task.  Weights must not be negative, and rows with a null
+    task.  Summaries know groups and items by hashes, which cost less to pass on
+    and count than words.  Weights must not be negative, and rows with a null
     group or item don't count as items.  Rows are read twice.
     """
-    groups, items = list(groups), list(items)
-    keys, room = groups + items, int(10 / share)
-    named = rows.select(*keys, F.col(weight).cast("double").alias("weight"))
+    keys, room = [*groups, *items], int(10 / share)
+    whole = rows.dropna(subset=keys).select(*keys, weight, F.xxhash64(*keys).alias("_item"))
+    named = whole.select(F.xxhash64(*groups).alias("group"), F.col("_item").alias("item"), F.col(weight).cast("double").alias("weight"))
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = total = missed = None
         for rows in gathered(batches):
-            counts, sums = rows.groupby(keys, sort=False)["weight"].sum(), rows.groupby(groups)["weight"].sum()
-            kept = counts if kept is None else pd.concat([kept, counts]).groupby(level=keys, sort=False).sum()
+            counts, sums = rows.groupby(["group", "item"], sort=False)["weight"].sum(), rows.groupby("group")["weight"].sum()
+            kept = counts if kept is None else pd.concat([kept, counts]).groupby(level=["group", "item"], sort=False).sum()
             total = sums if total is None else total.add(sums, fill_value=0)
-            kept, cuts = _heaviest(kept, groups, items, room)
+            kept, cuts = _heaviest(kept, ["group"], ["item"], room)
             missed = cuts if missed is None else missed.add(cuts, fill_value=0)
         if kept is not None:
             # A counter is too low by at most what was cut from its group; the last digits are rounding.
             least = (total * share * (1 - 1e-9)).sub(missed, fill_value=0).rename("least")
-            found = kept.rename("weight").reset_index().merge(least.reset_index(), on=groups)
-            yield found.loc[found["weight"] >= found["least"], keys]
+            found = kept.rename("weight").reset_index().merge(least.reset_index(), on="group")
+            yield found.loc[found["weight"] >= found["least"], ["item"]]
 
-    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keys)
-    few = named.mapInPandas(candidates, schema).distinct()
+    few = named.mapInPandas(candidates, "item long").distinct().withColumnRenamed("item", "_item")
     totals = rows.groupBy(*groups).agg(F.sum(weight).alias("_all"))
-    exact = rows.join(checked_broadcast(few), keys, "left_semi").groupBy(*keys).agg(F.sum(weight).alias("weight"))
+    exact = whole.join(checked_broadcast(few), "_item", "left_semi").groupBy(*keys).agg(F.sum(weight).alias("weight"))
     return lookup_join(exact, totals, groups).where(F.col("weight") >= share * F.col("_all")).select(*keys, "weight")

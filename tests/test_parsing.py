@@ -1,9 +1,11 @@
 """Irregular shard lines: what is kept, filtered or malformed, and why."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import lines_df
 from wordbond.operators import records as R
+from wordbond.operators.text_records import text_to_bigram_records
 from wordbond.plans import core
 from wordbond.plans.runs import check_args
 
@@ -85,3 +87,10 @@ def test_run_arguments(spark, args, reason):
     df = spark.createDataFrame([(args,)], "args array<string>")
     col_reason, _, _ = request_check(F.col("args"))
     assert df.select(col_reason.alias("r")).first().r == reason
+
+
+def test_texts_are_searched_for_tokens_once(spark):
+    texts = spark.createDataFrame([(1, "two small words"), (2, "one"), (3, None)], "id long, text string")
+    records = text_to_bigram_records(texts, "text", F.lit(1990), keep_cols=["id"])
+    assert sorted(r.ngram for r in records.collect()) == ["small words", "two small"]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1

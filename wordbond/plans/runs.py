@@ -250,11 +250,6 @@ def matched(rel: DataFrame, valid: DataFrame, how: str = "inner") -> DataFrame:
     return rel.join(req, cond, how)
 
 
-def request_matches(spark: SparkSession, tables_dir: str, valid: DataFrame) -> DataFrame:
-    """The collocations of every request in ``valid`` (checked requests), sharing the corpus work between them."""
-    return matched(request_scores(spark, tables_dir, valid), valid).select("request_id", *SCORED_PAIR)
-
-
 def number_matches(ordered: DataFrame, valid: DataFrame) -> DataFrame:
     """Every request's pairs among the ``ordered`` scores, with their position in the request's own result.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from wordbond.functions.text import VALID_START_PATTERN, decade_of, tokens
 from wordbond.operators import counts as C
 from wordbond.operators import records as R
 from wordbond.operators.joins import lookup_join, materialize, spread
+from wordbond.operators.phrase_counts import phrase_counts
 from wordbond.plans import core
 from wordbond.plans.books import dated_pages
 from wordbond.plans.sql_text import CLEAN_STOP, DATED_PAGES, SCORED
@@ -18,35 +17,6 @@ from wordbond.session import WorkFolder
 from wordbond.sources import tables
 
 
-def frequent_phrases(texts: DataFrame, max_words: int, min_count: int, work: WorkFolder) -> tuple[DataFrame, DataFrame]:
-    """Phrases of 1 to ``max_words`` words that occur ``min_count`` times per language, and the languages' sizes.
-
-    A phrase can't be more frequent than its parts.  So longer phrases grow only
-    where two frequent ones overlap, and each level counts fewer places than the
-    last.  Returns (lang, phrase, words, c) and (lang, n).
-    """
-    key = ["lang", "phrase"]
-    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())  # before texts become words
-    words = numbered.select("lang", "text_id", F.posexplode(tokens("text")).alias("place", "phrase"))
-    places = work.write(words.where(F.col("phrase").rlike(VALID_START_PATTERN)).withColumn("last", F.col("phrase")), "places-1")
-    sizes, levels = places.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), []
-    sizes = work.write(sizes, "sizes")
-    for length in range(1, max_words + 1):
-        if length > 1:
-            following = places.select("text_id", (F.col("place") - 1).alias("place"), F.col("last").alias("next"))
-            grown = places.join(following, ["text_id", "place"]).select(
-                "lang", "text_id", "place", F.concat_ws(" ", "phrase", "next").alias("phrase"), F.col("next").alias("last"))
-            places = work.write(grown, f"places-{length}")
-            work.drop(f"frequent-places-{length - 1}")
-        frequent = work.write(places.groupBy(*key).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= min_count), f"phrases-{length}")
-        levels.append(frequent.select(*key, F.lit(length).alias("words"), "c"))
-        if length < max_words:
-            kept = work.write(lookup_join(places, frequent.select(*key), key, "left_semi"), f"frequent-places-{length}")
-            work.drop(f"places-{length}")
-            places = kept
-    return reduce(DataFrame.unionByName, levels), sizes
-
-
 def phrase_collocations(spark: SparkSession, tables_dir: str, max_words: int = 5, min_count: int = 5,
                         min_npmi: float = 0.5) -> DataFrame:
     """Phrases of three and more words that hold together however they are cut in two.
@@ -55,7 +25,7 @@ def phrase_collocations(spark: SparkSession, tables_dir: str, max_words: int = 5
     score of its weakest cut.
     """
     texts = spread(tables.documents(spark, tables_dir).where("text is not null and lang is not null").select("lang", "text"))
-    phrases, sizes = frequent_phrases(texts, max_words, min_count, WorkFolder(spark, "phrases"))
+    phrases, sizes = phrase_counts(texts, max_words, min_count, WorkFolder(spark, "phrases"))
     parts = phrases.select("lang", "phrase", "c")
     cuts = phrases.where("words > 2").withColumn("w", F.split("phrase", " ")).select(
         "lang", "phrase", "words", "c", F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - 1), lambda i: F.struct(
